@@ -58,6 +58,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the checkpoint root for one job run."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_root(spark)
-    checkpoint_root(spark)
+    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or checkpoint_root(spark)
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
