@@ -13,6 +13,7 @@ def build_session(
     master: str = "local[*]",
     app_name: str = "gridframe",
     shuffle_partitions: int = 8,
+    driver_memory: str = "8g",
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session configured for these jobs.
@@ -31,6 +32,7 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
