@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,18 +43,22 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or stage intermediate tables write below it.  The
-    setting must name storage every executor can reach; it is never guessed.
+    Jobs that cut lineage or stage intermediate tables write below it.  On a
+    cluster the setting must name storage every executor can reach and is
+    never guessed; only a local-mode session without the setting gets a fresh
+    folder of its own machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    configured = sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder shared by all executors before running this job"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder shared by all executors before running this job"
+            )
+        configured = tempfile.mkdtemp(prefix="gridframe-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
