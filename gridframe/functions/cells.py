@@ -29,6 +29,9 @@ INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 NUMBER_TEXT = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 QUOTED_CELL = r'(?s)\A"(.*)"\z'
 MAX_DOUBLE = 1.7976931348623157e308
+# Whole numbers in [-2^63, 2^63) narrow to a 64-bit key.
+LONG_LOW = -9.223372036854775808e18
+LONG_HIGH = 9.223372036854775808e18
 
 INTEGER = "integer"
 NUMBER = "number"
@@ -76,10 +79,16 @@ def is_blank_numeric(cell: Column) -> Column:
     return trim_space(cell) == ""
 
 
+def is_whole_long(value: Column) -> Column:
+    """A double holding a whole number that fits a 64-bit integer."""
+    return (value == F.floor(value)) & (value >= F.lit(LONG_LOW)) & (value < F.lit(LONG_HIGH))
+
+
 def cell_is_valid(cell: Column, declared: Column, integral: Column) -> Column:
     """True when ``cell`` fits its declared type.
 
-    ``integral`` marks number-typed key columns, whose values must be whole.
+    ``integral`` marks number-typed key columns, whose values must be whole
+    and fit a 64-bit integer.
     """
     number = number_value(cell)
     return (
@@ -88,7 +97,7 @@ def cell_is_valid(cell: Column, declared: Column, integral: Column) -> Column:
         .when(declared == INTEGER, integer_value(cell).isNotNull())
         .when(
             declared == NUMBER,
-            number.isNotNull() & (~integral | (number == F.floor(number))),
+            number.isNotNull() & (~integral | is_whole_long(number)),
         )
         .otherwise(F.lit(False))
     )
@@ -113,7 +122,7 @@ def typed_cell(cell: Column, declared: str, integral: bool = False) -> Column:
     if declared == NUMBER:
         value = number_value(cell)
         if integral:
-            return F.when(value == F.floor(value), value.cast("bigint"))
+            return F.when(is_whole_long(value), value.cast("bigint"))
         return value
     if declared == STRING:
         return F.when(cell != "", cell)
