@@ -53,8 +53,14 @@ def unquote(cell: Column) -> Column:
 
 
 def split_cells(text: Column) -> Column:
-    """Split a cleaned line into its unquoted cells (array<string>)."""
-    return F.transform(F.split(text, CELL_SEPARATOR, -1), unquote)
+    """Split a cleaned line into its unquoted cells (array<string>).
+
+    Lines without a quote character, nearly all of them, take a plain split
+    on the comma; only quoted lines need the quote-aware pattern.
+    """
+    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(
+        F.transform(F.split(text, CELL_SEPARATOR, -1), unquote)
+    )
 
 
 def trim_space(cell: Column) -> Column:
@@ -84,25 +90,32 @@ def is_whole_long(value: Column) -> Column:
     return (value == F.floor(value)) & (value >= F.lit(LONG_LOW)) & (value < F.lit(LONG_HIGH))
 
 
-def cell_is_valid(cell: Column, declared: Column, integral: Column) -> Column:
-    """True when ``cell`` fits its declared type.
+def trimmed_is_valid(text: Column, declared: Column, integral: Column) -> Column:
+    """True when an already trimmed numeric cell ``text`` fits its declared type.
 
     ``integral`` marks number-typed key columns, whose values must be whole
     and fit a 64-bit integer.
     """
-    number = number_value(cell)
+    number = text.try_cast("double")
     return (
         F.when(declared == STRING, F.lit(True))
-        .when(is_blank_numeric(cell), F.lit(True))
-        .when(declared == INTEGER, integer_value(cell).isNotNull())
+        .when(text == "", F.lit(True))
+        .when(declared == INTEGER, text.rlike(INTEGER_TEXT) & text.try_cast("bigint").isNotNull())
         .when(
             declared == NUMBER,
-            number.isNotNull() & (~integral | is_whole_long(number)),
+            text.rlike(NUMBER_TEXT)
+            & (F.abs(number) <= F.lit(MAX_DOUBLE))
+            & (~integral | is_whole_long(number)),
         )
         .otherwise(F.lit(False))
     )
 
 
+def cell_is_valid(cell: Column, declared: Column, integral: Column) -> Column:
+    """True when ``cell`` fits its declared type (see :func:`trimmed_is_valid`)."""
+    return trimmed_is_valid(trim_space(cell), declared, integral)
+
+
 def cleaned_text(cell: Column, declared: Column) -> Column:
     """The cell as a typed reader sees it: numeric cells trimmed, empty is null."""
     trimmed = trim_space(cell)

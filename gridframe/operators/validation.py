@@ -39,26 +39,31 @@ def check_header(headers: DataFrame) -> DataFrame:
 
 
 def check_cells(accepted: DataFrame) -> DataFrame:
-    """One row per bad cell, and one per line with the wrong number of cells."""
-    ragged = accepted.where(F.col("ragged")).select(
-        "delivery_id",
-        "line_no",
-        F.lit(None).cast("string").alias("column"),
-        F.lit(None).cast("string").alias("value"),
-        F.lit(RAGGED_ROW).alias("problem"),
-    )
-    cells = (
-        accepted.where(~F.col("ragged") & (F.col("n_bad_cells") > 0))
-        .select("delivery_id", "line_no", F.explode("bad_cells").alias("c"))
-        .select(
-            "delivery_id",
-            "line_no",
-            F.col("c.column").alias("column"),
-            F.col("c.value").alias("value"),
-            F.lit(TYPE_ERROR).alias("problem"),
+    """One row per bad cell, and one per line with the wrong number of cells.
+
+    A single pass: each bad line yields an array of problems that is exploded.
+    """
+    problem = "struct<column:string,value:string,problem:string>"
+    problems = F.when(
+        F.col("ragged"),
+        F.array(
+            F.struct(
+                F.lit(None).cast("string").alias("column"),
+                F.lit(None).cast("string").alias("value"),
+                F.lit(RAGGED_ROW).alias("problem"),
+            )
+        ),
+    ).otherwise(
+        F.transform(
+            "bad_cells",
+            lambda c: F.struct(c["column"].alias("column"), c["value"].alias("value"), F.lit(TYPE_ERROR).alias("problem")),
         )
+    ).cast(f"array<{problem}>")
+    return (
+        accepted.where(F.col("bad"))
+        .select("delivery_id", "line_no", F.explode(problems).alias("p"))
+        .select("delivery_id", "line_no", "p.column", "p.value", "p.problem")
     )
-    return ragged.unionByName(cells)
 
 
 def delivery_report(headers: DataFrame, checked: DataFrame) -> DataFrame:

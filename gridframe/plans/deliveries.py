@@ -34,7 +34,7 @@ def open_deliveries(spark: SparkSession, root: str) -> Deliveries:
     manifest = load_manifest(read_table(spark, root, "package_fields"))
     raw = read_table(spark, root, "csv_lines")
     lines, headers = lines_source.prepare(raw, manifest)
-    return Deliveries(manifest, raw, lines, headers, lines_source.checked_lines(lines))
+    return Deliveries(manifest, raw, lines, headers, lines_source.checked_lines(lines, manifest))
 
 
 def check_header(spark: SparkSession, root: str) -> DataFrame:

@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.cells import (
-    cell_is_valid,
     cleaned_text,
     clean_line,
     split_cells,
+    trim_space,
+    trimmed_is_valid,
 )
 from gridframe.sources.manifest import Manifest, Resource
 
@@ -122,14 +123,18 @@ def delivery_headers(lines_with_cells: DataFrame) -> DataFrame:
 
 
 def _cell_checks() -> Column:
-    """Array of (column, value, ok) for each declared position of a line."""
+    """Array of (column, value, ok) for each declared position of a line.
+
+    Each cell is trimmed once, and the trimmed text is what the checks read.
+    """
+    trimmed = F.transform(F.col("cells"), trim_space)
     return F.transform(
         F.sequence(F.lit(1), F.size(F.col("field_names"))),
         lambda p: F.struct(
             F.element_at(F.col("field_names"), p).alias("column"),
             F.element_at(F.col("cells"), p).alias("value"),
-            cell_is_valid(
-                F.element_at(F.col("cells"), p),
+            trimmed_is_valid(
+                F.element_at(trimmed, p),
                 F.element_at(F.col("field_types"), p),
                 F.element_at(F.col("field_integral"), p),
             ).alias("ok"),
@@ -137,19 +142,25 @@ def _cell_checks() -> Column:
     )
 
 
-def checked_lines(lines_with_cells: DataFrame) -> DataFrame:
+def checked_lines(lines_with_cells: DataFrame, manifest: Manifest | None = None) -> DataFrame:
     """Data lines (line_no > 1) of files with a known resource, with their problems.
 
     Adds: ragged (cell count differs from the field count), bad_cells
     (array of (column, value) that break their type; empty for ragged lines),
     n_bad_cells, bad (ragged or any bad cell), and clean_cells (the cells as
     typed readers see them, aligned with the declared fields).
+
+    With the ``manifest``, a line that matches its resource's clean-line
+    pattern is known good in one match; only the others are checked cell by
+    cell, which is what names the bad cells.
     """
     data = lines_with_cells.where((F.col("line_no") > 1) & F.col("resource").isNotNull())
     ragged = F.size(F.col("cells")) != F.size(F.col("field_names"))
-    bad_cells = F.when(
-        ragged, F.array().cast("array<struct<column:string,value:string>>")
-    ).otherwise(
+    no_problem = F.array().cast("array<struct<column:string,value:string>>")
+    known_good = (
+        manifest.clean_line_check(F.col("text"), F.col("resource")) if manifest is not None else F.lit(False)
+    )
+    bad_cells = F.when(ragged | known_good, no_problem).otherwise(
         F.transform(
             F.filter(_cell_checks(), lambda c: ~c["ok"]),
             lambda c: F.struct(c["column"].alias("column"), c["value"].alias("value")),

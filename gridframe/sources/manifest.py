@@ -71,6 +71,27 @@ class Resource:
         """Number-typed dimension fields must hold whole numbers."""
         return field.declared == NUMBER and field in self.key_fields
 
+    @property
+    def clean_line_pattern(self) -> str:
+        """A pattern that only whole valid lines without quotes match.
+
+        Digit counts are bounded so that every match is certainly in range
+        (18 digits fit 64 bits; 200 digits with a two-digit exponent stay
+        finite); a valid line outside those bounds simply takes the slower
+        cell-by-cell check.
+        """
+        integer = r"[+-]?[0-9]{1,18}"
+        whole = r"[+-]?[0-9]{1,18}(?:\.0*)?"
+        number = r"[+-]?(?:[0-9]{1,200}(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,2})?"
+        parts = []
+        for f in self.fields:
+            if f.declared == STRING:
+                parts.append("[^,]*")
+            else:
+                value = integer if f.declared == INTEGER else whole if self.integral(f) else number
+                parts.append(rf"\s*(?:{value})?\s*")
+        return r"\A" + ",".join(parts) + r"\z"
+
     @property
     def schema(self) -> StructType:
         return StructType(
@@ -89,6 +110,13 @@ class Manifest:
     def __getitem__(self, name: str) -> Resource:
         return self.resources[name]
 
+    def clean_line_check(self, text, resource):
+        """Column: true when ``text`` is a valid, unquoted line of ``resource``."""
+        check = F.lit(False)
+        for r in self.resources.values():
+            check = F.when(resource == r.name, text.rlike(r.clean_line_pattern)).otherwise(check)
+        return (F.instr(text, '"') == 0) & check
+
     def frame(self, spark: SparkSession) -> DataFrame:
         """One row per resource, keyed by file name, for broadcast joins."""
         schema = StructType(

@@ -66,11 +66,11 @@ def window_start(received_at) -> F.Column:
     return F.window(received_at, WINDOW).start
 
 
-def bad_line_flags(lines_with_cells: DataFrame, headers: DataFrame) -> DataFrame:
+def bad_line_flags(lines_with_cells: DataFrame, headers: DataFrame, manifest: Manifest | None = None) -> DataFrame:
     """Data lines with ``bad``: a line is bad when its delivery is rejected
     (bad header or unknown file) or when check_cells reports it."""
     data = lines_with_cells.where(F.col("line_no") > 1)
-    checked = lines_source.checked_lines(lines_with_cells).select("delivery_id", "line_no", F.col("bad").alias("_cell_bad"))
+    checked = lines_source.checked_lines(lines_with_cells, manifest).select("delivery_id", "line_no", F.col("bad").alias("_cell_bad"))
     status = headers.select("delivery_id", "accepted")
     return (
         data.join(checked, ["delivery_id", "line_no"], "left")
@@ -85,9 +85,9 @@ def bad_line_flags(lines_with_cells: DataFrame, headers: DataFrame) -> DataFrame
     )
 
 
-def line_counts(lines_with_cells: DataFrame, headers: DataFrame) -> DataFrame:
+def line_counts(lines_with_cells: DataFrame, headers: DataFrame, manifest: Manifest | None = None) -> DataFrame:
     """Data lines and bad lines per (file_name, hour of receipt)."""
-    flags = bad_line_flags(lines_with_cells, headers)
+    flags = bad_line_flags(lines_with_cells, headers, manifest)
     return flags.groupBy("file_name", window_start(F.col("received_at")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.count(F.when(F.col("bad"), 1)).alias("n_bad")
     )
@@ -134,7 +134,7 @@ class DeliveryLanding:
         landed = self._landed(spark, "lines", epoch).drop("epoch")
         mine = landed.join(touched, "delivery_id", "left_semi")
         lines, headers = lines_source.prepare(mine, self.manifest)
-        checked = lines_source.checked_lines(lines)
+        checked = lines_source.checked_lines(lines, self.manifest)
         _put(V.delivery_report(headers, checked), self.path("outcomes"), epoch)
         accepted = lines_source.accepted_lines(checked, headers)
         _put(
@@ -153,7 +153,7 @@ class DeliveryLanding:
             windows, ["file_name", "window_start"], "left_semi"
         ).drop("window_start")
         w_lines, w_headers = lines_source.prepare(in_windows, self.manifest)
-        _put(line_counts(w_lines, w_headers), self.path("window_counts"), epoch)
+        _put(line_counts(w_lines, w_headers, self.manifest), self.path("window_counts"), epoch)
 
         keys = batch.select("package_id", "file_name").distinct()
         deliveries = self._landed(spark, "deliveries", epoch).drop("epoch")
