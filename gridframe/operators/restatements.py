@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridframe.functions.cells import INTEGER, NUMBER, integer_value, number_value
-from gridframe.sources.deliveries import accepted_lines
 from gridframe.sources.manifest import Manifest
 
 # Per-technology parameter resources gathered by tech_parameter_sheet, in column order.
@@ -152,7 +151,3 @@ def tech_parameter_sheet(rows_in_force: DataFrame, manifest: Manifest) -> DataFr
     return wide.select(
         "package_id", "tech", *[F.col(r.name).cast("double").alias(r.measure.name) for r in resources]
     )
-
-
-def accepted_checked(checked: DataFrame, headers: DataFrame) -> DataFrame:
-    return accepted_lines(checked, headers)
