@@ -8,11 +8,11 @@ inside ``foreachBatch``:
    by earlier batches (an anti-join restricted to the batch's deliveries);
 2. the new lines are appended to the landed-lines table, in a partition named
    by the batch id, and one row per new delivery to the deliveries table;
-3. every result keyed by something the batch touched is recomputed from the
-   landed lines of those keys only, and written under the batch id:
-   per-delivery outcomes (with good and quarantined lines), hourly line and
-   bad-line counts per file name, and the delivery in force per package and
-   file.
+3. every result keyed by a delivery the batch touched is recomputed from the
+   landed lines of those deliveries only (read from the hash buckets they
+   fall in), and written under the batch id: per-delivery outcomes (with good
+   and quarantined lines), per-delivery line and bad-line counts by hour of
+   receipt, and the delivery in force per package and file.
 
 Readers take, for each key, the row of the latest batch that wrote it, so the
 written tables behave as upserted tables.  Every write of batch ``n``
@@ -38,6 +38,9 @@ CSV_LINES_SCHEMA = (
     "received_at timestamp, line_no bigint, line string"
 )
 WINDOW = "1 hour"
+# Landed lines are partitioned by a hash bucket of delivery_id, so a batch
+# reads back only the buckets of the deliveries it touched.
+N_BUCKETS = 64
 
 
 def _join(root: str, *parts: str) -> str:
@@ -50,17 +53,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _put(df: DataFrame, path: str, epoch: int) -> None:
+def _put(df: DataFrame, path: str, epoch: int, by_bucket: bool = False) -> None:
     """Write ``df`` as partition epoch=<epoch> of ``path``, replacing only it."""
+    df = df.withColumn("epoch", F.lit(epoch).cast("bigint"))
+    parts = ["epoch"]
+    if by_bucket:
+        df = df.withColumn("bucket", bucket_of(F.col("delivery_id")))
+        parts = ["bucket", "epoch"]
     (
-        df.withColumn("epoch", F.lit(epoch).cast("bigint"))
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("epoch")
+        .partitionBy(*parts)
         .parquet(path)
     )
 
 
+def bucket_of(delivery_id) -> F.Column:
+    return F.pmod(F.xxhash64(delivery_id), F.lit(N_BUCKETS)).cast("int")
+
+
 def window_start(received_at) -> F.Column:
     """Start of the tumbling UTC hour of a receipt time."""
     return F.window(received_at, WINDOW).start
@@ -85,11 +96,22 @@ def bad_line_flags(lines_with_cells: DataFrame, headers: DataFrame, manifest: Ma
     )
 
 
+def delivery_window_counts(lines_with_cells: DataFrame, headers: DataFrame, manifest: Manifest | None = None) -> DataFrame:
+    """Data lines and bad lines per (delivery_id, file_name, hour of receipt)."""
+    flags = bad_line_flags(lines_with_cells, headers, manifest)
+    return flags.groupBy(
+        "delivery_id", "file_name", window_start(F.col("received_at")).alias("window_start")
+    ).agg(F.count(F.lit(1)).alias("n_lines"), F.count(F.when(F.col("bad"), 1)).alias("n_bad"))
+
+
 def line_counts(lines_with_cells: DataFrame, headers: DataFrame, manifest: Manifest | None = None) -> DataFrame:
     """Data lines and bad lines per (file_name, hour of receipt)."""
-    flags = bad_line_flags(lines_with_cells, headers, manifest)
-    return flags.groupBy("file_name", window_start(F.col("received_at")).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count(F.when(F.col("bad"), 1)).alias("n_bad")
+    return _window_totals(delivery_window_counts(lines_with_cells, headers, manifest))
+
+
+def _window_totals(per_delivery: DataFrame) -> DataFrame:
+    return per_delivery.groupBy("file_name", "window_start").agg(
+        F.sum("n_lines").cast("bigint").alias("n_lines"), F.sum("n_bad").cast("bigint").alias("n_bad")
     )
 
 
@@ -111,27 +133,32 @@ class DeliveryLanding:
         finally:
             batch.unpersist()
 
-    def _landed(self, spark: SparkSession, name: str, epoch: int) -> DataFrame | None:
+    def _landed(self, spark: SparkSession, name: str, epoch: int, buckets: list[int] | None = None) -> DataFrame | None:
         path = self.path(name)
         if not _exists(spark, path):
             return None
-        return spark.read.parquet(path).where(F.col("epoch") <= epoch)
+        df = spark.read.parquet(path).where(F.col("epoch") <= epoch)
+        if buckets is not None:
+            df = df.where(F.col("bucket").isin(buckets)).drop("bucket")
+        return df
 
     def _land(self, spark: SparkSession, batch: DataFrame, epoch: int) -> None:
         touched = batch.select("delivery_id").distinct()
-        earlier = self._landed(spark, "lines", epoch - 1)
+        # At most N_BUCKETS small integers: which partitions of the landed lines to read.
+        buckets = [r[0] for r in touched.select(bucket_of(F.col("delivery_id"))).distinct().collect()]
+        earlier = self._landed(spark, "lines", epoch - 1, buckets)
         new = batch
         if earlier is not None:
             seen = earlier.join(touched, "delivery_id", "left_semi").select("delivery_id", "line_no")
             new = batch.join(seen, ["delivery_id", "line_no"], "left_anti")
-        _put(new, self.path("lines"), epoch)
+        _put(new, self.path("lines"), epoch, by_bucket=True)
         _put(
             new.select("delivery_id", "package_id", "file_name", "sent_at", "received_at").distinct(),
             self.path("deliveries"),
             epoch,
         )
 
-        landed = self._landed(spark, "lines", epoch).drop("epoch")
+        landed = self._landed(spark, "lines", epoch, buckets).drop("epoch")
         mine = landed.join(touched, "delivery_id", "left_semi")
         lines, headers = lines_source.prepare(mine, self.manifest)
         checked = lines_source.checked_lines(lines, self.manifest)
@@ -145,15 +172,7 @@ class DeliveryLanding:
             epoch,
         )
         _put(V.quarantine(accepted), self.path("quarantine"), epoch)
-
-        windows = (
-            batch.select("file_name", window_start(F.col("received_at")).alias("window_start")).distinct()
-        )
-        in_windows = landed.withColumn("window_start", window_start(F.col("received_at"))).join(
-            windows, ["file_name", "window_start"], "left_semi"
-        ).drop("window_start")
-        w_lines, w_headers = lines_source.prepare(in_windows, self.manifest)
-        _put(line_counts(w_lines, w_headers, self.manifest), self.path("window_counts"), epoch)
+        _put(delivery_window_counts(lines, headers, self.manifest), self.path("delivery_windows"), epoch)
 
         keys = batch.select("package_id", "file_name").distinct()
         deliveries = self._landed(spark, "deliveries", epoch).drop("epoch")
@@ -205,10 +224,13 @@ def good_rows(spark: SparkSession, out: str) -> DataFrame:
 
 
 def bad_line_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Data lines and bad lines per file name and hour of receipt."""
-    return _latest(spark, _join(out, "window_counts"), ["file_name", "window_start"]).select(
-        "file_name", "window_start", "n_lines", "n_bad"
-    )
+    """Data lines and bad lines per file name and hour of receipt: the latest
+    per-delivery counts, summed per window."""
+    path = _join(out, "delivery_windows")
+    df = spark.read.parquet(path)
+    last = df.groupBy("delivery_id").agg(F.max("epoch").alias("epoch"))
+    latest = df.join(last, ["delivery_id", "epoch"], "left_semi")
+    return _window_totals(latest).select("file_name", "window_start", "n_lines", "n_bad")
 
 
 def package_state(spark: SparkSession, out: str) -> DataFrame:
