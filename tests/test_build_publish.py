@@ -105,3 +105,30 @@ def test_stream_out_of_order_with_repeats_equals_batch(spark, scratch):
     # Restarting on the same checkpoint with nothing new changes nothing.
     ingest.start_delivery_stream(spark, f"{landing}/*", manifest, out, f"{scratch}/ckpt").awaitTermination()
     assert _rows(ingest.delivery_outcomes(spark, out)) == _rows(P.delivery_report(spark, ROOT))
+
+
+def test_open_csv_package_and_conform(spark, scratch):
+    from gridframe.sources.csv_package import conform, open_csv_package
+
+    d = P.open_deliveries(spark, ROOT)
+    rows = current_rows(d.checked, d.headers)
+    PUB.write_csv_package(rows, d.manifest, f"{scratch}/csv").collect()
+    tables = open_csv_package(spark, d.manifest, f"{scratch}/csv")
+    assert set(tables) == set(d.manifest.resources)
+    assert spark.sql("SELECT count(*) FROM baseload").first()[0] == tables["baseload"].count()
+    assert tables["tranlimit"].columns == d.manifest["tranlimit"].names
+
+    resource = d.manifest["capfactorvre"]
+    # Text rows made up for the test: a padded key, an empty factor and a fractional key.
+    text = spark.createDataFrame(
+        [(" 7 ", "1", "2", "3.0", "0.5", "x"), ("7", "1", "2", "3", "", "y"), ("7.5", "1", "2", "3", "0.1", "z")],
+        "tech string, region string, step string, hour string, CapFactorVRE string, extra string",
+    )
+    nulled = conform(text, resource, on_error="null").collect()
+    assert [tuple(r) for r in nulled] == [(7.0, 1, 2.0, 3.0, 0.5), (7.0, 1, 2.0, 3.0, None), (None, 1, 2.0, 3.0, 0.1)]
+    try:
+        conform(text, resource).collect()
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
