@@ -5,7 +5,7 @@ import pytest
 
 from conftest import data_dir
 from gridframe.plans import deliveries as P
-from rules_reference import Reading
+from plain_reading import Reading
 
 DATASETS = ["sf0.001", "odd"]
 
