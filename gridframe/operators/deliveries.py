@@ -51,7 +51,7 @@ def delivery_lateness(csv_lines: DataFrame) -> DataFrame:
 
 def schema_drift_by_file(headers: DataFrame) -> DataFrame:
     """Each distinct header per file name, with its deliveries and first and last receipt."""
-    return headers.groupBy("file_name", "header").agg(
+    return headers.where(F.col("header").isNotNull()).groupBy("file_name", "header").agg(
         F.count_distinct("delivery_id").alias("n_deliveries"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),

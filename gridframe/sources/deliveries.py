@@ -54,7 +54,7 @@ def with_cells(lines: DataFrame, manifest_frame: DataFrame) -> DataFrame:
     )
 
 
-def header_problems() -> Column:
+def header_problems(header: Column) -> Column:
     """Array of (column, problem) structs comparing a header with its declared names.
 
     * ``missing``: a declared name absent from the header;
@@ -63,7 +63,6 @@ def header_problems() -> Column:
       reported once under the declared name and not as missing or extra;
     * ``misordered``: a declared name present at another position.
     """
-    header = F.col("cells")
     declared = F.col("field_names")
 
     def item(column: Column, problem: str) -> Column:
@@ -100,25 +99,40 @@ def header_problems() -> Column:
 
 
 def delivery_headers(lines_with_cells: DataFrame) -> DataFrame:
-    """One row per delivery from its line 1.
+    """One row per delivery, with the check of its line 1.
 
     Columns: delivery_id, package_id, file_name, sent_at, received_at,
     resource (null when the file name matches no manifest file exactly),
     header (cleaned text), header_names, problems, header_ok, accepted.
+    Deliveries come from all their lines (a map-side aggregate), so one
+    without a header line is still reported, as rejected with every declared
+    name missing.
     """
-    first = lines_with_cells.where(F.col("line_no") == 1)
-    problems = F.when(F.col("resource").isNotNull(), header_problems())
-    return first.select(
+    deliveries = lines_with_cells.groupBy("delivery_id").agg(
+        F.first("package_id", ignorenulls=True).alias("package_id"),
+        F.first("file_name", ignorenulls=True).alias("file_name"),
+        F.max("sent_at").alias("sent_at"),
+        F.max("received_at").alias("received_at"),
+        F.first("resource", ignorenulls=True).alias("resource"),
+        F.first("field_names", ignorenulls=True).alias("field_names"),
+    )
+    first = lines_with_cells.where(F.col("line_no") == 1).select(
+        "delivery_id", F.col("text").alias("header"), F.col("cells").alias("header_names")
+    )
+    names = F.coalesce(F.col("header_names"), F.array().cast("array<string>"))
+    problems = F.when(F.col("resource").isNotNull(), header_problems(names))
+    ok = F.col("resource").isNotNull() & F.coalesce(F.col("header_names") == F.col("field_names"), F.lit(False))
+    return deliveries.join(first, "delivery_id", "left").select(
         "delivery_id",
         "package_id",
         "file_name",
         "sent_at",
         "received_at",
         "resource",
-        F.col("text").alias("header"),
-        F.col("cells").alias("header_names"),
+        "header",
+        "header_names",
         problems.alias("problems"),
-        (F.col("resource").isNotNull() & (F.col("cells") == F.col("field_names"))).alias("header_ok"),
+        ok.alias("header_ok"),
     ).withColumn("accepted", F.col("header_ok"))
 
 
