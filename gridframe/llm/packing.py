@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from gridframe.llm.common import documents, free_name, staged
 from gridframe.llm.tokens import encoder, tokenizer_file
@@ -51,7 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                 found += [(doc_id, i, a, b - a, ids[4 * a : 4 * b]) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
             yield pd.DataFrame(found, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": batch["doc_id"].dtype})
 
-    counts = [StructField(name, LongType()) for name in ("piece", "start", "length")]
+    counts = [StructField("piece", IntegerType()), StructField("start", LongType()), StructField("length", LongType())]
     return docs.select("doc_id", "text").mapInPandas(
         cut, StructType([docs.schema["doc_id"], *counts, StructField("ids", BinaryType())])
     )

@@ -39,36 +39,29 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-class PartEncoder:
-    """Encodes texts part by part with a ``tokenizers`` byte-level BPE tokenizer.
+def id_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return pack(f"<{len(ids)}I", *ids)
 
-    The tokenizer's split pattern never joins characters across the end of a part, so the parts'
-    tokens, in order, are the text's tokens.  A text that holds a special token stays in one part.
-    """
 
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+class PartEncoder:
+    """Encodes texts part by part and remembers the ids of short parts in a bounded table."""
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [token["content"] for token in json.loads(definition).get("added_tokens", [])]
+    def __init__(self):
         self.known: dict[str, bytes] = {}
 
-    def whole_tokens(self) -> frozenset[str]:
-        """The vocabulary's strings that encode alone as one token."""
-        vocabulary = range(self.tokenizer.get_vocab_size(with_added_tokens=False))
-        texts = [self.tokenizer.decode([i], skip_special_tokens=False) for i in vocabulary]
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return frozenset(t for i, t, e in zip(vocabulary, texts, encoded, strict=True) if e.ids == [i])
-
     def cut(self, text: str) -> list[str]:
-        return [text] if any(token in text for token in self.special) else PARTS.findall(text)
+        """Parts whose tokens, in order, are the text's tokens."""
+        return PARTS.findall(text)
+
+    def encode_parts(self, parts: list[str]) -> list[list[int]]:
+        raise NotImplementedError
 
     def merge(self, parts: list[str]) -> list[bytes]:
         """The ids of each part, as little-endian unsigned 32-bit integers."""
         ids = list(map(self.known.get, parts))
         if missing := list({part for part, found in zip(parts, ids, strict=True) if found is None}):
-            encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            new = {part: pack(f"<{len(e.ids)}I", *e.ids) for part, e in zip(missing, encoded, strict=True)}
+            new = dict(zip(missing, map(id_bytes, self.encode_parts(missing)), strict=True))
             ids = [found or new[part] for part, found in zip(parts, ids, strict=True)]
             if len(self.known) + len(new) > REMEMBERED:
                 self.known.clear()
@@ -80,11 +73,38 @@ class PartEncoder:
         return b"".join(self.merge(self.cut(text))) if text else b""
 
 
+class LibraryEncoder(PartEncoder):
+    """The byte-level BPE of a ``tokenizers`` definition.
+
+    The tokenizer's split pattern never joins characters across the end of a part.  A text that
+    holds a special token stays in one part.
+    """
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.special = [token["content"] for token in json.loads(definition).get("added_tokens", [])]
+
+    def cut(self, text: str) -> list[str]:
+        return [text] if any(token in text for token in self.special) else super().cut(text)
+
+    def encode_parts(self, parts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def whole_tokens(self) -> frozenset[str]:
+        """The vocabulary's strings that encode alone as one token."""
+        vocabulary = range(self.tokenizer.get_vocab_size(with_added_tokens=False))
+        texts = [self.tokenizer.decode([i], skip_special_tokens=False) for i in vocabulary]
+        return frozenset(text for i, text, ids in zip(vocabulary, texts, self.encode_parts(texts), strict=True) if ids == [i])
+
+
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> PartEncoder:
+def encoder(definition: str) -> LibraryEncoder:
     """One encoder per worker process, kept for later tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return PartEncoder(definition)
+    return LibraryEncoder(definition)
 
 
 def count_tokens(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
