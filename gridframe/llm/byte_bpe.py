@@ -68,8 +68,8 @@ class RankEncoder(PartEncoder):
         self.ranks = {b64decode(piece): int(rank) for piece, rank in pairs}
         self.pieces = {rank: piece for piece, rank in self.ranks.items()}
 
-    def encode_parts(self, parts: list[str]) -> list[list[int]]:
-        return [[i for word in WORD.findall(part) for i in merge_by_rank(word.encode(), self.ranks)] for part in parts]
+    def encode_part(self, part: str) -> list[int]:
+        return [i for word in WORD.findall(part) for i in merge_by_rank(word.encode(), self.ranks)]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.pieces.__getitem__, unpack(f"<{len(ids) // 4}I", ids)))

@@ -31,7 +31,7 @@ TEXT, BLANK = r"[\S\x1c-\x1f]", r"[^\S\x1c-\x1f]"
 PARTS = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?![^\x00-\x7f])| ?{TEXT}+|{BLANK}+(?!{TEXT})|{BLANK}+")
 
 # A worker remembers the results of so many parts, and only of parts up to this length.
-REMEMBERED, MEMORABLE = 1 << 19, 64
+REMEMBERED, MEMORABLE = 1 << 18, 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,33 +44,33 @@ def id_bytes(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-class PartEncoder:
-    """Encodes texts part by part and remembers the ids of short parts in a bounded table."""
+class PartEncoder(dict[str, bytes]):
+    """Encodes texts part by part; holds the ids of short parts that it has met, up to a bound.
 
-    def __init__(self):
-        self.known: dict[str, bytes] = {}
+    When it is full it starts anew, but looks into what it held before, so frequent parts stay.
+    """
+
+    older: dict[str, bytes] = {}
 
     def cut(self, text: str) -> list[str]:
         """Parts whose tokens, in order, are the text's tokens."""
         return PARTS.findall(text)
 
-    def encode_parts(self, parts: list[str]) -> list[list[int]]:
+    def encode_part(self, part: str) -> list[int]:
         raise NotImplementedError
 
-    def merge(self, parts: list[str]) -> list[bytes]:
-        """The ids of each part, as little-endian unsigned 32-bit integers."""
-        ids = list(map(self.known.get, parts))
-        if missing := list({part for part, found in zip(parts, ids, strict=True) if found is None}):
-            new = dict(zip(missing, map(id_bytes, self.encode_parts(missing)), strict=True))
-            ids = [found or new[part] for part, found in zip(parts, ids, strict=True)]
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-            self.known.update((part, found) for part, found in new.items() if len(part) <= MEMORABLE)
+    def __missing__(self, part: str) -> bytes:
+        ids = self.older.get(part) or id_bytes(self.encode_part(part))
+        if len(part) <= MEMORABLE:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[part] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(self.merge(self.cut(text))) if text else b""
+        return b"".join(map(self.__getitem__, self.cut(text))) if text else b""
 
 
 class LibraryEncoder(PartEncoder):
@@ -90,14 +90,14 @@ class LibraryEncoder(PartEncoder):
     def cut(self, text: str) -> list[str]:
         return [text] if any(token in text for token in self.special) else super().cut(text)
 
-    def encode_parts(self, parts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    def encode_part(self, part: str) -> list[int]:
+        return self.tokenizer.encode(part, add_special_tokens=False).ids
 
     def whole_tokens(self) -> frozenset[str]:
         """The vocabulary's strings that encode alone as one token."""
         vocabulary = range(self.tokenizer.get_vocab_size(with_added_tokens=False))
         texts = [self.tokenizer.decode([i], skip_special_tokens=False) for i in vocabulary]
-        return frozenset(text for i, text, ids in zip(vocabulary, texts, self.encode_parts(texts), strict=True) if ids == [i])
+        return frozenset(text for i, text in zip(vocabulary, texts, strict=True) if self.encode_part(text) == [i])
 
 
 @lru_cache(maxsize=2)
@@ -124,7 +124,7 @@ def count_tokens(spark: SparkSession, text: Column, tokenizer_path: str) -> Colu
             for value in batch:
                 parts = coder.cut(value) if value else []
                 rest = [part for part in parts if part not in whole]
-                totals.append(len(parts) - len(rest) + sum(map(len, coder.merge(rest))) // 4)
+                totals.append(len(parts) - len(rest) + sum(map(len, map(coder.__getitem__, rest))) // 4)
             yield pd.Series(totals, dtype="int64")
 
     return counted(text)
