@@ -34,17 +34,18 @@ WORDS = re.compile(r"[^\W\d_]+")
 LONGEST = 24
 PIECE_LETTERS = 12
 UNSEEN = 1e-7
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
+WORDS_AT_ONCE = 20_000
+TEXTS_AT_ONCE = 500
 
 
-def pieces_of(model_path: str) -> dict[str, int]:
-    """The vocabulary's pieces of letters, numbered.  A leading ``▁`` stands for a word's start."""
+def pieces_of(model_path: str) -> list[str]:
+    """The vocabulary's pieces of letters.  A leading ``▁`` stands for a word's start."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    usable = sorted(p for p in pieces if len(p) <= PIECE_LETTERS and p.removeprefix("▁").isalpha())
-    return {piece: i for i, piece in enumerate(usable)}
+    return sorted(p for p in pieces if len(p) <= PIECE_LETTERS and p.removeprefix("▁").isalpha())
 
 
 def stretches(text: str | None) -> list[str]:
@@ -55,77 +56,123 @@ def stretches(text: str | None) -> list[str]:
     return [("▁" if i == 0 else "") + word[i : i + LONGEST] for word in words for i in range(0, len(word), LONGEST)]
 
 
+def hashes_of(letters: np.ndarray) -> Iterator[np.ndarray]:
+    """For each length from 1 on, the hashes of all runs of so many letters."""
+    hashes = letters + np.uint64(1)
+    for length in range(1, PIECE_LETTERS + 1):
+        if length > 1:
+            hashes = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + letters[length - 1 :] + np.uint64(1)
+        yield hashes
+
+
+def letters_of(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+
+
+class Vocabulary:
+    """Pieces by the hash of their letters.
+
+    Piece ``size`` stands for a letter that is no piece, ``size + 1`` for a longer run that is none.
+    """
+
+    def __init__(self, pieces: list[str]):
+        self.size = len(pieces)
+        hashes = np.array([list(hashes_of(letters_of(piece)))[len(piece) - 1][0] for piece in pieces], np.uint64)
+        self.ids = np.argsort(hashes)
+        self.hashes = hashes[self.ids]
+        self.possible = np.zeros(1 << 20, bool)
+        self.possible[self.hashes >> np.uint64(44)] = True
+
+    def find(self, hashes: np.ndarray, otherwise: int) -> np.ndarray:
+        found = np.full(len(hashes), otherwise)
+        maybe = np.flatnonzero(self.possible[hashes >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), self.size - 1)
+        known = self.hashes[at] == hashes[maybe]
+        found[maybe[known]] = self.ids[at[known]]
+        return found
+
+
 class Lattice:
-    """All vocabulary pieces inside a list of words, by the position where they end."""
-
-    def __init__(self, words: list[str], pieces: dict[str, int]):
-        self.lengths = np.fromiter(map(len, words), np.int64, len(words))
-        self.steps = []
-        found: dict[tuple[int, int], tuple[list[int], list[int]]] = {}
-        unknown = len(pieces)
-        for row, word in enumerate(words):
-            for start in range(len(word)):
-                for end in range(start + 1, min(len(word), start + PIECE_LETTERS) + 1):
-                    piece = pieces.get(word[start:end], unknown if end == start + 1 else None)
-                    if piece is not None:
-                        rows, ids = found.setdefault((start, end), ([], []))
-                        rows.append(row)
-                        ids.append(piece)
-        for (start, end), (rows, ids) in sorted(found.items(), key=lambda step: step[0][::-1]):
-            self.steps.append((start, end, np.array(rows), np.array(ids)))
+    """All vocabulary pieces inside a list of words, the longest words first."""
+
+    def __init__(self, words: list[str], vocabulary: Vocabulary):
+        self.order = np.argsort([-len(word) for word in words], kind="stable")
+        self.lengths = np.array([len(words[i]) for i in self.order], np.int64)
+        self.offsets = self.lengths.cumsum() - self.lengths
+        letters = letters_of("".join(words[i] for i in self.order))
+        self.pieces = [
+            vocabulary.find(hashes, vocabulary.size + (length > 1)) for length, hashes in enumerate(hashes_of(letters), 1)
+        ]
+
+    def steps(self) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(start, end, pieces there), by end; the pieces are those of the first words."""
+        for end in range(1, int(self.lengths.max(initial=0)) + 1):
+            offsets = self.offsets[: np.searchsorted(-self.lengths, -end, side="right")]
+            for start in range(max(0, end - PIECE_LETTERS), end):
+                yield start, end, self.pieces[end - start - 1][offsets + start]
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
         """``[position, word, language]``: summed probability of the segmentations up to there."""
         sums = np.zeros((int(self.lengths.max(initial=0)) + 1, len(self.lengths), chances.shape[1]))
         sums[0] = 1
-        for start, end, rows, ids in self.steps:
-            sums[end, rows] += sums[start, rows] * chances[ids]
+        for start, end, pieces in self.steps():
+            sums[end, : len(pieces)] += sums[start, : len(pieces)] * chances[pieces]
         return sums
 
     def log_likelihood(self, chances: np.ndarray) -> np.ndarray:
-        return np.log(self.forward(chances)[self.lengths, np.arange(len(self.lengths))])
+        """Log probability of each word, in the order given, under each language."""
+        result = np.empty((len(self.order), chances.shape[1]))
+        result[self.order] = np.log(self.forward(chances)[self.lengths, np.arange(len(self.lengths))])
+        return result
 
     def expected_pieces(self, chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Expected number of each piece, words weighted, under one model."""
+        words = np.arange(len(self.lengths))
         before = self.forward(chances)[:, :, 0]
-        after = np.zeros_like(before)
-        after[self.lengths, np.arange(len(self.lengths))] = 1
-        total = before[self.lengths, np.arange(len(self.lengths))]
+        after, share = np.zeros_like(before), weights[self.order] / before[self.lengths, words]
+        after[self.lengths, words] = 1
         counts = np.zeros(len(chances))
-        for start, end, rows, ids in sorted(self.steps, key=lambda step: -step[0]):
-            through = chances[ids, 0] * after[end, rows]
-            after[start, rows] += through
-            np.add.at(counts, ids, weights[rows] * before[start, rows] * through / total[rows])
+        for start, end, pieces in reversed(list(self.steps())):
+            n = len(pieces)
+            through = chances[pieces, 0] * after[end, :n]
+            after[start, :n] += through
+            counts += np.bincount(pieces, before[start, :n] * through * share[:n], len(chances))
         return counts
 
 
+def model_table(size: int, columns: int) -> np.ndarray:
+    """Piece probabilities to be filled in, with those of the two stand-ins."""
+    table = np.zeros((size + 2, columns))
+    table[size] = UNSEEN
+    return table
+
+
 class LanguageModel:
-    def __init__(self, pieces: dict[str, int], languages: list[str], chances: np.ndarray):
-        self.pieces, self.languages, self.chances = pieces, languages, chances
+    def __init__(self, vocabulary: Vocabulary, languages: list[str], chances: np.ndarray):
+        self.vocabulary, self.languages, self.chances = vocabulary, languages, chances
         self.rows: dict[str, int] = {}
         self.known = np.zeros((REMEMBERED, len(languages)))
 
-    def likelihoods(self, words: list[str]) -> np.ndarray:
-        """Log probability of a text's words under each language."""
-        distinct = Counter(words)
-        if missing := [word for word in distinct if word not in self.rows]:
-            if len(self.rows) + len(missing) > REMEMBERED:
-                self.rows.clear()
-                missing = list(distinct)
-            if len(missing) > REMEMBERED:
-                half = len(words) // 2
-                return self.likelihoods(words[:half]) + self.likelihoods(words[half:])
-            first = len(self.rows)
-            self.known[first : first + len(missing)] = Lattice(missing, self.pieces).log_likelihood(self.chances)
-            self.rows.update(zip(missing, range(first, first + len(missing)), strict=True))
-        rows = np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))
-        return np.fromiter(distinct.values(), np.float64, len(distinct)) @ self.known[rows]
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        words = stretches(text)
-        if not words or not self.languages:
-            return UNKNOWN, 0.0
-        fit = self.likelihoods(words)
+    def remember(self, words: set[str]) -> None:
+        """Score the words that are new, some at a time, and forget others if there are too many."""
+        missing = [word for word in words if word not in self.rows]
+        if len(self.rows) + len(missing) > len(self.known):
+            self.rows.clear()
+            missing = list(words)
+            self.known = np.zeros((max(REMEMBERED, len(missing)), len(self.languages)))
+        for first in range(0, len(missing), WORDS_AT_ONCE):
+            some, at = missing[first : first + WORDS_AT_ONCE], len(self.rows)
+            self.known[at : at + len(some)] = Lattice(some, self.vocabulary).log_likelihood(self.chances)
+            self.rows.update(zip(some, range(at, at + len(some)), strict=True))
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """Language and score of each text."""
+        split = [stretches(text) if self.languages else [] for text in texts]
+        self.remember(set().union(*split))
+        return [self.judge(words) if words else (UNKNOWN, 0.0) for words in split]
+
+    def judge(self, words: list[str]) -> tuple[str, float]:
+        fit = self.known[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))].sum(axis=0)
         best = int(fit.argmax())
         return self.languages[best], float(1 / np.exp(fit - fit[best]).sum())
 
@@ -136,21 +183,23 @@ def learn_languages(labelled: DataFrame, model_path: str, max_training_docs: int
     At most about ``max_training_docs`` rows are used, drawn at random by a fixed seed.  What
     reaches the driver is the model: one number per language and piece.
     """
-    pieces = pieces_of(model_path)
+    vocabulary = Vocabulary(pieces_of(model_path))
     rows = labelled.where("text is not null and lang is not null").select("lang", "text")
     share = min(1.0, max_training_docs / max(1, rows.count()))
-    shared = rows.sparkSession.sparkContext.broadcast(pieces)
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = shared.value
-        uniform = np.full((len(pieces) + 1, 1), 1 / len(pieces))
-        uniform[-1] = UNSEEN
+        vocabulary = shared.value
+        uniform = model_table(vocabulary.size, 1)
+        uniform[: vocabulary.size] = 1 / vocabulary.size
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
                 words = Counter(word for text in texts for word in stretches(text))
-                counted = np.fromiter(words.values(), np.float64, len(words))
-                counts = Lattice(list(words), pieces).expected_pieces(uniform, counted) if words else np.zeros(1)
-                used = counts.nonzero()[0]
+                some, counts = list(words), np.zeros(len(uniform))
+                for first in range(0, len(some), WORDS_AT_ONCE):
+                    part = some[first : first + WORDS_AT_ONCE]
+                    counts += Lattice(part, vocabulary).expected_pieces(uniform, np.array([words[w] for w in part], float))
+                used = counts[: vocabulary.size].nonzero()[0]
                 yield pd.DataFrame({"lang": lang, "piece": used, "n": counts[used]})
 
     counts = (
@@ -158,22 +207,23 @@ def learn_languages(labelled: DataFrame, model_path: str, max_training_docs: int
         .groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()
     )
     languages = sorted(counts["lang"].unique())
-    table = np.full((len(pieces) + 1, len(languages)), 0.01)
+    table = model_table(vocabulary.size, len(languages))
+    table[: vocabulary.size] = 0.01
     table[counts["piece"], [languages.index(lang) for lang in counts["lang"]]] += counts["n"]
-    table /= table[:-1].sum(axis=0, keepdims=True)
-    table[-1] = UNSEEN
-    return LanguageModel(pieces, languages, table)
+    table[: vocabulary.size] /= table[: vocabulary.size].sum(axis=0)
+    return LanguageModel(vocabulary, languages, table)
 
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
     """Struct of ``lang`` and ``score``, the share of the likeliest language from 0 to 1."""
-    shared = spark.sparkContext.broadcast((model.pieces, model.languages, model.chances))
+    shared = spark.sparkContext.broadcast((model.vocabulary, model.languages, model.chances))
 
     @F.pandas_udf(StructType([StructField("lang", StringType()), StructField("score", DoubleType())]))
     def predicted(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = LanguageModel(*shared.value)
         for batch in texts:
-            yield pd.DataFrame([model.predict(text) for text in batch], columns=["lang", "score"])
+            some = [batch[first : first + TEXTS_AT_ONCE].tolist() for first in range(0, len(batch), TEXTS_AT_ONCE)]
+            yield pd.DataFrame([found for texts in some for found in model.predict(texts)], columns=["lang", "score"])
 
     return predicted(text)
 
