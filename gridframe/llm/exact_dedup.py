@@ -20,16 +20,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from gridframe.llm.common import documents
+from gridframe.llm.common import documents, staged
 from gridframe.session import fresh_work_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lies on disk, in files that are not larger than what they hold.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # A group with more texts than this is compared in several tasks.
 TEXTS_PER_TASK = 20_000
 
+# Up to so many digests with copies (about 25 MB) are sent to all executors, which spares a shuffle
+# of the texts; more are joined by a shuffle.
+BROADCAST_DIGESTS = 250_000
+
 
 @F.pandas_udf(BinaryType())
 def text_digest(texts: pd.Series) -> pd.Series:
@@ -54,8 +61,9 @@ def remember_digests(spark: SparkSession, landed: str, state: str, found: str) -
         .groupBy("digest")
         .agg(F.count("*").alias("n"), F.max(F.struct(F.col("doc.doc_id").alias("id"), "row")).alias("stays"))
     )
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (
             entries.writeStream.outputMode("update")
@@ -66,7 +74,8 @@ def remember_digests(spark: SparkSession, landed: str, state: str, found: str) -
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def latest_entries(spark: SparkSession, found: str, id_type: str) -> DataFrame:
@@ -91,29 +100,37 @@ def group_copies(docs: DataFrame, keep: list[str], into: str = "copies", digest=
     landed.write.parquet(landing)
     remember_digests(spark, landing, state, found)
     rows = spark.read.schema(landed.schema).parquet(landing)
-    entries = latest_entries(spark, found, docs.schema["doc_id"].dataType.simpleString())
+    repeated = staged(
+        latest_entries(spark, found, docs.schema["doc_id"].dataType.simpleString()).where("n > 1"), "repeated-digests"
+    )
+    if repeated.count() <= BROADCAST_DIGESTS:
+        repeated = F.broadcast(repeated)
 
-    texts = rows.select("digest", "row", F.coalesce("doc.text", F.lit("")).alias("text"))
-    repeated = texts.join(entries.where("n > 1"), "digest").withColumn("parts", F.expr(f"1 + n div {TEXTS_PER_TASK}"))
-    staying = repeated.where(F.col("row") == F.col("stays.row")).select(
+    texts = (
+        rows.select("digest", "row", F.coalesce("doc.text", F.lit("")).alias("text"))
+        .join(repeated, "digest")
+        .withColumn("parts", F.expr(f"1 + n div {TEXTS_PER_TASK}"))
+    )
+    staying = texts.where(F.col("row") == F.col("stays.row")).select(
         "digest", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("text").alias("kept_text")
     )
-    differing = (
-        repeated.withColumn("part", F.col("row") % F.col("parts"))
+    differing = staged(
+        texts.withColumn("part", F.col("row") % F.col("parts"))
         .join(staying, ["digest", "part"])
         .where(~same_text(F.col("text"), F.col("kept_text")))
-        .select("row", F.lit(True).alias("differs"))
+        .select("row", F.lit(True).alias("differs")),
+        "differing-texts",
     )
-    alone = F.col("differs").isNotNull()
+    copied = F.col("n").isNotNull() & F.col("differs").isNull()
     return (
-        rows.join(entries, "digest")
+        rows.join(repeated, "digest", "left")
         .join(differing, "row", "left")
         .select(
             *[F.col(f"doc.{name}") for name in keep],
             F.struct(
-                F.when(alone, F.col("doc.doc_id")).otherwise(F.col("stays.id")).alias("keep_id"),
-                F.when(alone, F.lit(1)).otherwise(F.col("n")).cast("long").alias("group_size"),
-                (alone | (F.col("row") == F.col("stays.row"))).alias("kept"),
+                F.when(copied, F.col("stays.id")).otherwise(F.col("doc.doc_id")).alias("keep_id"),
+                F.when(copied, F.col("n")).otherwise(F.lit(1)).cast("long").alias("group_size"),
+                (~copied | (F.col("row") == F.col("stays.row"))).alias("kept"),
                 F.lower(F.hex("digest")).alias("digest"),
             ).alias(into),
         )
