@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from gridframe.llm import language, licenses, pii, quality, toxicity
-from tests.llm.conftest import ODD
+from llm.conftest import ODD
 
 
 def plain_repeats(words):

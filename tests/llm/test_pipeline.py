@@ -1,7 +1,7 @@
 """The corpus pipeline on a few documents made up for the test."""
 
 import corpus_pipeline
-from tests.llm.conftest import ODD
+from llm.conftest import ODD
 
 
 def test_stages_drop_copies_and_keep_clean_documents(spark, make_docs, scratch):

@@ -8,7 +8,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from gridframe.llm import byte_bpe, packing, tokens
-from tests.llm.conftest import ODD
+from llm.conftest import ODD
 
 PIECES = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "　", "a", "b'", "it's", "19", "é", "中", "<|endoftext|>", "!", "́", "²"]
 
