@@ -22,9 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma separates two cells when it lies outside quotes, that is when an even
-# number of quote characters follows it up to the end of the line.
-CELL_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# A cell with the comma before it: text without quotes or commas, and quoted stretches.  A quote
+# that is never closed reaches to the end of the line.
+CELL_AFTER_COMMA = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 NUMBER_TEXT = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 QUOTED_CELL = r'(?s)\A"(.*)"\z'
@@ -59,7 +59,7 @@ def split_cells(text: Column) -> Column:
     on the comma; only quoted lines need the quote-aware pattern.
     """
     return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(
-        F.transform(F.split(text, CELL_SEPARATOR, -1), unquote)
+        F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CELL_AFTER_COMMA), F.lit(1)), unquote)
     )
 
 

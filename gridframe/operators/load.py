@@ -144,7 +144,7 @@ def system_peak_coincidence(base_load: DataFrame) -> DataFrame:
         F.col("hour").alias("peak_hour"),
         "Load",
         "system_load",
-        (F.col("Load") / F.col("system_load")).alias("share"),
+        F.try_divide("Load", "system_load").alias("share"),
     )
 
 

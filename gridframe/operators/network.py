@@ -81,7 +81,7 @@ def transfer_limit_matrix(transfer_limits: DataFrame, n_regions: int = N_DESTINA
     The destination list is fixed, so the pivot needs no extra pass to find
     its values; each cell is the greatest limit of that link.
     """
-    links = integral_links(transfer_limits).where(F.col("region") != F.col("region1")).distinct()
+    links = integral_links(transfer_limits).where(F.col("region") != F.col("region1"))
     wide = (
         links.groupBy("package_id", "season", "year", "region")
         .pivot("region1", list(range(1, n_regions + 1)))

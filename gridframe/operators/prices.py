@@ -38,14 +38,10 @@ def load_weighted_price(elec_prices: DataFrame, base_load: DataFrame) -> DataFra
 
 def negative_price_hours(elec_prices: DataFrame) -> DataFrame:
     """Hours with a negative price per (package_id, region, year), and the lowest price."""
-    negative = F.col("price_wt") < 0
     return (
-        elec_prices.groupBy("package_id", "region", "year")
-        .agg(
-            F.count_distinct(F.when(negative, F.col("hour"))).alias("n_hours"),
-            F.min("price_wt").alias("min_price"),
-        )
-        .where(F.col("n_hours") > 0)
+        elec_prices.where(F.col("price_wt") < 0)
+        .groupBy("package_id", "region", "year")
+        .agg(F.count_distinct("hour").alias("n_hours"), F.min("price_wt").alias("min_price"))
     )
 
 

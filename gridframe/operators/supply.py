@@ -20,7 +20,7 @@ def tech_subset_membership(tech_subsets: DataFrame) -> DataFrame:
     long = tech_subsets.unpivot("tech", set_columns, "set_column", "mark")
     return long.where(F.length(F.regexp_replace(F.col("mark"), " ", "")) > 0).select(
         "tech",
-        F.lower(F.substring(F.col("set_column"), len(SUBSET_PREFIX) + 1, 1000)).alias("subset"),
+        F.lower(F.regexp_replace("set_column", f"^{SUBSET_PREFIX}", "")).alias("subset"),
     ).distinct()
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridframe.operators import deliveries as D
 from gridframe.operators import restatements as R
@@ -30,16 +31,24 @@ class Deliveries:
         return lines_source.accepted_lines(self.checked, self.headers)
 
 
-def open_deliveries(spark: SparkSession, root: str) -> Deliveries:
+def open_deliveries(spark: SparkSession, root: str, resource: str | None = None, headers_only: bool = False) -> Deliveries:
+    """The store's deliveries; of one resource's file, or their first lines, if only those are needed.
+
+    Both limits apply before repeated lines are removed, so they reach the scan.
+    """
     manifest = load_manifest(read_table(spark, root, "package_fields"))
     raw = read_table(spark, root, "csv_lines")
+    if resource is not None:
+        raw = raw.where(F.col("file_name") == manifest[resource].file_name)
+    if headers_only:
+        raw = raw.where(F.col("line_no") == 1)
     lines, headers = lines_source.prepare(raw, manifest)
     return Deliveries(manifest, raw, lines, headers, lines_source.checked_lines(lines, manifest))
 
 
 def check_header(spark: SparkSession, root: str) -> DataFrame:
     """Delivered files whose header differs from the declared field list."""
-    return V.check_header(open_deliveries(spark, root).headers)
+    return V.check_header(open_deliveries(spark, root, headers_only=True).headers)
 
 
 def check_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -65,13 +74,13 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def read_baseload_csv(spark: SparkSession, root: str) -> DataFrame:
     """Accepted BaseLoad.csv deliveries as typed rows."""
-    d = open_deliveries(spark, root)
+    d = open_deliveries(spark, root, "baseload")
     return V.read_resource(d.checked, d.headers, d.manifest["baseload"])
 
 
 def read_capfactorvre_csv(spark: SparkSession, root: str) -> DataFrame:
     """Accepted CapFactorVRE.csv deliveries with keys narrowed to integers."""
-    d = open_deliveries(spark, root)
+    d = open_deliveries(spark, root, "capfactorvre")
     return V.read_resource(d.checked, d.headers, d.manifest["capfactorvre"], narrow_keys=True)
 
 
@@ -83,7 +92,7 @@ def describe_table(spark: SparkSession, root: str) -> DataFrame:
 
 def schema_drift_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct header seen per file name, with first and last receipt."""
-    return D.schema_drift_by_file(open_deliveries(spark, root).headers)
+    return D.schema_drift_by_file(open_deliveries(spark, root, headers_only=True).headers)
 
 
 def delivery_lateness(spark: SparkSession, root: str) -> DataFrame:

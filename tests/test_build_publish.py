@@ -42,24 +42,35 @@ def test_resume_after_stop_equals_one_run(spark, scratch):
     lines = read_table(spark, ROOT, "csv_lines")
     fields = read_table(spark, ROOT, "package_fields")
     out = f"{scratch}/inc"
-    assert not B.build_incremental(spark, lines, fields, out, n_batches=5, max_batches=2)
-    # A stop in the middle of the next batch: its output is written, its commit is not.
+    late = lines.agg(F.max("delivery_id")).first()[0]
+    grows = lines.agg(F.min("delivery_id")).first()[0]
+    # The first sitting sees neither the last delivery nor the last lines of the first one.
+    early = lines.where((F.col("delivery_id") != late) & ((F.col("delivery_id") != grows) | (F.col("line_no") < 5)))
+    assert not B.build_incremental(spark, early, fields, out, max_deliveries=3)
+    recorded = _rows(B.committed_deliveries(spark, out))
+    assert len(recorded) == 3
+    # A stop in the middle of the next sitting: its output is written, its record is not.
     manifest = load_manifest(fields)
-    committed = B._committed(spark, out)
-    next_batch = min(b for b in range(5) if b not in committed)
-    part = lines.where(F.pmod(F.xxhash64("delivery_id"), F.lit(5)) == next_batch)
-    ls, hs = lines_source.prepare(part, manifest)
-    B.write_outputs(spark, manifest, hs, lines_source.checked_lines(ls), f"{out}/batches/batch={next_batch}/attempt=stopped")
-    assert B._committed(spark, out) == committed
-    while not B.build_incremental(spark, lines, fields, out, n_batches=5, max_batches=2):
-        pass
+    ls, hs = lines_source.prepare(lines.where(F.col("delivery_id") == late), manifest)
+    B.write_outputs(spark, manifest, hs, lines_source.checked_lines(ls), f"{out}/attempts/attempt=stopped")
+    assert _rows(B.committed_deliveries(spark, out)) == recorded
+    assert not B.build_incremental(spark, lines, fields, out, max_deliveries=5)
+    assert B.build_incremental(spark, lines, fields, out) and B.build_incremental(spark, lines, fields, out)
     assert _rows(B.committed_output(spark, out, "report")) == _rows(P.delivery_report(spark, ROOT))
-    full = B.build_package(spark, lines, fields, f"{scratch}/full")
-    assert full.count() == B.committed_output(spark, out, "report").count()
+    B.build_package(spark, lines, fields, f"{scratch}/full")
     for name in ["quarantine", "tables/baseload", "tables/capfactorvre"]:
         assert _rows(B.committed_output(spark, out, name)) == _rows(spark.read.parquet(f"{scratch}/full/{name}"))
 
 
+def test_build_of_rejected_deliveries_alone(spark, scratch):
+    fields = read_table(spark, ROOT, "package_fields")
+    rejected = P.delivery_report(spark, ROOT).where("n_rows is null").select("delivery_id")
+    lines = read_table(spark, ROOT, "csv_lines").join(rejected, "delivery_id", "left_semi")
+    report = B.build_package(spark, lines, fields, f"{scratch}/none")
+    assert report.count() == rejected.distinct().count() > 0
+    assert report.where("n_rows is not null").count() == 0
+
+
 def test_csv_package_round_trip(spark, scratch):
     d = P.open_deliveries(spark, ROOT)
     rows = current_rows(d.checked, d.headers)
