@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.cells import integer_value, number_value, trim_space
+from gridframe.functions.cells import INTEGER, NUMBER, STRING, integer_value, number_value, trim_space
 from gridframe.sources.deliveries import RAGGED_ROW, TYPE_ERROR, accepted_lines, typed_columns
 from gridframe.sources.manifest import Resource
 
@@ -176,3 +176,22 @@ def describe_table(lines_with_cells: DataFrame, headers: DataFrame) -> DataFrame
         kind.alias("type"),
         F.coalesce(F.col("n_null"), F.lit(0)).cast("bigint").alias("n_null"),
     )
+
+
+def typed_cells(accepted: DataFrame) -> DataFrame:
+    """One row per cell of the good lines, its value in the column of its declared type."""
+    cells = accepted.where(~F.col("bad")).select(
+        "resource", "delivery_id", "package_id", "line_no", "field_names", "field_types", F.posexplode("cells").alias("at", "cell")
+    )
+    declared, cell = F.element_at("field_types", F.col("at") + 1), F.col("cell")
+    return cells.select(
+        "resource",
+        "delivery_id",
+        "package_id",
+        "line_no",
+        (F.col("at") + 1).cast("bigint").alias("position"),
+        F.element_at("field_names", F.col("at") + 1).alias("field"),
+        F.when(declared == INTEGER, integer_value(cell)).alias("integer_value"),
+        F.when(declared == NUMBER, number_value(cell)).alias("number_value"),
+        F.when((declared == STRING) & (cell != ""), cell).alias("string_value"),
+    )

@@ -84,6 +84,18 @@ def read_capfactorvre_csv(spark: SparkSession, root: str) -> DataFrame:
     return V.read_resource(d.checked, d.headers, d.manifest["capfactorvre"], narrow_keys=True)
 
 
+def read_resource(spark: SparkSession, root: str, resource: str | None = None) -> DataFrame:
+    """Typed cells of one resource's accepted deliveries, or of all resources'.
+
+    One row per cell, with its value in the column of its declared type.  Each resource read is
+    also registered as a view of its declared columns, named after it.
+    """
+    d = open_deliveries(spark, root, resource)
+    for name in [resource] if resource is not None else d.manifest.resources:
+        V.read_resource(d.checked, d.headers, d.manifest[name]).createOrReplaceTempView(name)
+    return V.typed_cells(d.accepted)
+
+
 def describe_table(spark: SparkSession, root: str) -> DataFrame:
     """Narrowest declared type of each column of each delivery, to draft a manifest."""
     d = open_deliveries(spark, root)
