@@ -92,7 +92,8 @@ def read_resource(spark: SparkSession, root: str, resource: str | None = None) -
     """
     d = open_deliveries(spark, root, resource)
     for name in [resource] if resource is not None else d.manifest.resources:
-        V.read_resource(d.checked, d.headers, d.manifest[name]).createOrReplaceTempView(name)
+        typed = V.read_resource(d.checked, d.headers, d.manifest[name])
+        typed.select(*[field.name for field in d.manifest[name].fields]).createOrReplaceTempView(name)
     return V.typed_cells(d.accepted)
 
 
