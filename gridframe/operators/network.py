@@ -24,10 +24,6 @@ LINK_KEYS = ["package_id", "region", "region1", "season", "year"]
 NETWORK = ["package_id", "season", "year"]
 N_DESTINATIONS = 25
 
-# Rounds of squaring are capped far above what any network of the regions
-# needs; reaching the cap means the relation failed to settle.
-MAX_ROUNDS = 64
-
 
 def link_asymmetry(transfer_limits: DataFrame) -> DataFrame:
     """Limit of each link minus that of its reverse in the same season and year.
@@ -125,7 +121,7 @@ def _close(
     checkpoint_root(paths.sparkSession)
     value_type = paths.schema[value].dataType
     current = paths.checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         left = current.select(*group, "src", F.col("dst").alias("mid"), F.col(value).alias("v1"))
         right = current.select(*group, F.col("src").alias("mid"), "dst", F.col(value).alias("v2"))
         longer = (
@@ -150,7 +146,6 @@ def _close(
         current = merged.drop("_old")
         if changed == 0:
             return current
-    raise RuntimeError("path relation did not settle")
 
 
 def transfer_reach_hops(transfer_limits: DataFrame) -> DataFrame:
@@ -179,8 +174,25 @@ def region_network_components(transfer_limits: DataFrame) -> DataFrame:
     group = ["package_id", "year"]
     forward = links.select(*group, F.col("region").alias("src"), F.col("region1").alias("dst"))
     backward = links.select(*group, F.col("region1").alias("src"), F.col("region").alias("dst"))
-    edges = forward.unionByName(backward).distinct().withColumn("reach", F.lit(1).cast("bigint"))
-    closed = _close(edges, group, "reach", lambda a, b: F.lit(1).cast("bigint"), F.min)
-    return closed.groupBy(*group, "src").agg(F.min("dst").alias("_m")).select(
-        *group, F.col("src").alias("region"), F.least(F.col("_m"), F.col("src")).alias("component")
-    )
+    checkpoint_root(transfer_limits.sparkSession)
+    edges = forward.unionByName(backward).distinct().checkpoint()
+    labels = edges.groupBy(*group, F.col("src").alias("region")).agg(F.least("region", F.min("dst")).alias("component"))
+    labels = labels.checkpoint()
+    while True:
+        # A region takes the smallest label among its own, its neighbours' and that of the region its label names.
+        near = edges.join(labels.withColumnRenamed("region", "dst"), [*group, "dst"]).select(
+            *group, F.col("src").alias("region"), "component"
+        )
+        named = labels.select(*group, F.col("region").alias("component"), F.col("component").alias("further"))
+        jumped = labels.join(named, [*group, "component"]).select(*group, "region", F.col("further").alias("component"))
+        smallest = (
+            near.unionByName(jumped)
+            .withColumn("before", F.lit(None).cast("bigint"))
+            .unionByName(labels.withColumn("before", F.col("component")))
+            .groupBy(*group, "region")
+            .agg(F.min("component").alias("component"), F.min("before").alias("before"))
+            .checkpoint()
+        )
+        labels = smallest.drop("before")
+        if smallest.where(F.col("component") != F.col("before")).isEmpty():
+            return labels

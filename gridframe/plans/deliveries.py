@@ -91,10 +91,15 @@ def read_resource(spark: SparkSession, root: str, resource: str | None = None) -
     also registered as a view of its declared columns, named after it.
     """
     d = open_deliveries(spark, root, resource)
-    for name in [resource] if resource is not None else d.manifest.resources:
+    register_resources(d, [resource] if resource is not None else list(d.manifest.resources))
+    return V.typed_cells(d.accepted)
+
+
+def register_resources(d: Deliveries, names: list[str]) -> None:
+    """Register resources as views of their declared columns, read from the manifest's files."""
+    for name in names:
         typed = V.read_resource(d.checked, d.headers, d.manifest[name])
         typed.select(*[field.name for field in d.manifest[name].fields]).createOrReplaceTempView(name)
-    return V.typed_cells(d.accepted)
 
 
 def describe_table(spark: SparkSession, root: str) -> DataFrame:
@@ -177,10 +182,10 @@ def tech_parameter_sheet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def open_package(spark: SparkSession, root: str) -> DataFrame:
-    """The manifest's catalog of typed columns; also checks the manifest is sound."""
-    fields = read_table(spark, root, "package_fields")
-    load_manifest(fields)
-    return catalog(fields)
+    """Register every resource of the manifest as a typed view; list the catalog of columns."""
+    d = open_deliveries(spark, root)
+    register_resources(d, list(d.manifest.resources))
+    return catalog(read_table(spark, root, "package_fields"))
 
 
 OPEN_PACKAGE_SQL = """

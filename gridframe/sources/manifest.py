@@ -1,13 +1,14 @@
 """The package manifest: resources, the file each arrives in, and typed fields.
 
 The manifest is metadata, like a schema: a few dozen resources with a handful
-of fields each.  It is read once on the driver (after checking that it is
-small) to build ``StructType`` schemas, and it is shipped to executors as a
-broadcast table when lines of delivered files are checked against it.
+of fields each.  It is read once on the driver to build ``StructType`` schemas,
+and it is shipped to executors as a broadcast table when lines of delivered
+files are checked against it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,9 +26,6 @@ from pyspark.sql.types import (
 
 from gridframe.functions.cells import DECLARED_TYPES, INTEGER, NUMBER, SPARK_TYPES, STRING
 
-# A manifest larger than this is not metadata; refuse to bring it to the driver.
-MAX_MANIFEST_FIELDS = 100_000
-
 _SPARK_TYPE_OBJECTS = {INTEGER: LongType(), NUMBER: DoubleType(), STRING: StringType()}
 
 
@@ -142,31 +140,30 @@ class Manifest:
 
 
 def load_manifest(package_fields: DataFrame) -> Manifest:
-    """Read and check the manifest table (resource, file_name, position, field, field_type).
+    """Read and check the manifest table (resource, file_name, position, field, field_type)."""
+    return manifest_of(
+        package_fields.select("resource", "file_name", "position", "field", "field_type").distinct().collect()
+    )
+
+
+def manifest_of(rows: Iterable[tuple[str, str, int, str, str]]) -> Manifest:
+    """The manifest of (resource, file name, position, field, declared type) rows.
 
     Raises ``ManifestError`` for an unknown declared type, a resource named
     with two file names, two fields at one position of a resource, or two
     resources delivered in the same file.
     """
-    rows = (
-        package_fields.select("resource", "file_name", "position", "field", "field_type")
-        .distinct()
-        .limit(MAX_MANIFEST_FIELDS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_MANIFEST_FIELDS:
-        raise ManifestError(f"manifest has more than {MAX_MANIFEST_FIELDS} fields")
     files: dict[str, str] = {}
     fields: dict[str, dict[int, Field]] = {}
-    for row in rows:
-        if row.field_type not in DECLARED_TYPES:
-            raise ManifestError(f"{row.resource}.{row.field}: unknown type {row.field_type!r}")
-        if files.setdefault(row.resource, row.file_name) != row.file_name:
-            raise ManifestError(f"resource {row.resource} is declared with two file names")
-        by_position = fields.setdefault(row.resource, {})
-        if row.position in by_position:
-            raise ManifestError(f"resource {row.resource} has two fields at position {row.position}")
-        by_position[row.position] = Field(row.field, row.field_type, int(row.position))
+    for resource, file_name, position, field, declared in rows:
+        if declared not in DECLARED_TYPES:
+            raise ManifestError(f"{resource}.{field}: unknown type {declared!r}")
+        if files.setdefault(resource, file_name) != file_name:
+            raise ManifestError(f"resource {resource} is declared with two file names")
+        by_position = fields.setdefault(resource, {})
+        if position in by_position:
+            raise ManifestError(f"resource {resource} has two fields at position {position}")
+        by_position[position] = Field(field, declared, int(position))
     resources = {
         name: Resource(name, files[name], tuple(by_position[p] for p in sorted(by_position)))
         for name, by_position in sorted(fields.items())

@@ -1,6 +1,7 @@
 """Package build, resume after a stop, CSV and Parquet round trips, and the
 ingestion stream, all on the table copy with repeated and dirty rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -9,7 +10,8 @@ from gridframe.plans import build as B
 from gridframe.plans import deliveries as P
 from gridframe.plans import publish as PUB
 from gridframe.sources import deliveries as lines_source
-from gridframe.sources.manifest import load_manifest
+from gridframe.sources.csv_package import open_described_package
+from gridframe.sources.manifest import load_manifest, manifest_of
 from gridframe.sources.tables import read_table
 from gridframe.streaming import ingest
 
@@ -71,6 +73,35 @@ def test_build_of_rejected_deliveries_alone(spark, scratch):
     assert report.where("n_rows is not null").count() == 0
 
 
+def test_restatements_merge_in_any_order(spark, scratch):
+    lines = read_table(spark, ROOT, "csv_lines").where("file_name = 'BaseLoad.csv'")
+    fields = read_table(spark, ROOT, "package_fields").where("resource = 'baseload'")
+    # Made up for the test: a later restatement of one package that holds no good row.
+    current = P.latest_delivery_per_file(spark, ROOT).where("file_name = 'BaseLoad.csv'")
+    last = current.orderBy(F.desc("current_sent_at")).first()
+    emptied = spark.createDataFrame(
+        [(10**9, last.package_id, "BaseLoad.csv", line_no, line) for line_no, line in [(1, "region,hour,Load"), (2, "x,1,2")]],
+        "delivery_id bigint, package_id bigint, file_name string, line_no bigint, line string",
+    ).withColumns({name: F.lit(last.current_sent_at) + F.expr("interval 1 day") for name in ["sent_at", "received_at"]})
+    middle = lines.approxQuantile("delivery_id", [0.5], 0.0)[0]
+    parts = [lines.where(F.col("delivery_id") <= middle), lines.where(F.col("delivery_id") > middle), emptied]
+    tables = []
+    for order in ([0, 1, 2], [2, 1, 0]):
+        out = f"{scratch}/merged-{order[0]}"
+        for part in order:
+            B.build_incremental(spark, parts[part], fields, out)
+        tables.append(_rows(B.table_in_force(spark, out, "baseload")))
+    assert tables[0] == tables[1]
+    d = P.open_deliveries(spark, ROOT, "baseload")
+    rows = current_rows(d.checked, d.headers).where(F.col("package_id") != last.package_id)
+    expected = PUB.typed_rows(rows, d.manifest["baseload"])
+    assert sorted(str(row[1:]) for row in tables[0]) == sorted(str(tuple(row)) for row in expected.collect())
+
+
+def test_merged_lines_equal_the_rows_in_force(spark):
+    assert _rows(B.merge_restatements_job(spark, ROOT)) == _rows(P.upsert_restated_deliveries(spark, ROOT))
+
+
 def test_csv_package_round_trip(spark, scratch):
     d = P.open_deliveries(spark, ROOT)
     rows = current_rows(d.checked, d.headers)
@@ -83,6 +114,39 @@ def test_csv_package_round_trip(spark, scratch):
         assert back.exceptAll(written).count() == 0 and written.exceptAll(back).count() == 0
 
 
+def test_written_csv_text_and_damaged_files(spark, scratch):
+    manifest = manifest_of([("notes", "Notes.csv", 1, "id", "integer"), ("notes", "Notes.csv", 2, "note", "string")])
+    # Cells made up for the test.
+    notes = [" padded ", 'a "b", c', "plain", None, "\\"]
+    rows = spark.createDataFrame(
+        [(1, "notes", [str(i), note]) for i, note in enumerate(notes)], "package_id bigint, resource string, cells array<string>"
+    )
+    out = f"{scratch}/notes"
+    assert _rows(PUB.write_csv_package(rows, manifest, out)) == [("notes", 5, 5)]
+    text = {r.value for r in spark.read.text(f"{out}/Notes.csv").collect()}
+    assert text == {"id,note", '0," padded "', '1,"a ""b"", c"', "2,plain", "3,", "4,\\"}
+    opened = open_described_package(spark, f"{out}/descriptor.json")
+    assert _rows(opened["notes"]) == _rows(PUB.typed_rows(rows, manifest["notes"], with_package=False))
+    assert spark.sql("SELECT note FROM notes WHERE id = 0").first()[0] == " padded "
+    for damage in ["abc,zz", "9,other"]:
+        spark.createDataFrame([(damage,)], "`id,note` string").write.mode("append").options(**PUB.LINE_OPTIONS).csv(f"{out}/Notes.csv")
+        with pytest.raises(Exception, match="bad cell|other rows"):
+            PUB.round_trip(PUB.typed_rows(rows, manifest["notes"], False), f"{out}/Notes.csv", manifest["notes"]).collect()
+
+
+def test_opened_package_is_registered_by_name(spark):
+    assert P.open_package(spark, ROOT).count() == read_table(spark, ROOT, "package_fields").distinct().count()
+    expected = P.read_baseload_csv(spark, ROOT).select("region", "hour", "Load")
+    assert _rows(spark.sql("SELECT * FROM baseload")) == _rows(expected)
+
+
+def test_sql_over_the_rows_in_force(spark):
+    d = P.open_deliveries(spark, ROOT, "baseload")
+    loads = PUB.typed_rows(current_rows(d.checked, d.headers), d.manifest["baseload"])
+    peaks = {(r.package_id, r.region): r.Load for r in loads.orderBy(F.col("Load").asc_nulls_first()).collect()}
+    assert {(r.package_id, r.region): r.peak_load for r in PUB.sql_query(spark, ROOT).collect()} == peaks
+
+
 def test_parquet_package_round_trip(spark, scratch):
     d = P.open_deliveries(spark, ROOT)
     rows = current_rows(d.checked, d.headers)
