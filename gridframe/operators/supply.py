@@ -175,3 +175,48 @@ def cf_profile_stats(vre_factors: DataFrame) -> DataFrame:
         F.max(cf).alias("max_cf"),
         F.avg(F.when(cf == 0, 1.0).otherwise(0.0)).alias("zero_share"),
     )
+
+
+HOURS_PER_SEASON = 2190
+# Added-up capacities this close to the net load, in MW, cover it.
+TOLERANCE_MW = 1e-6
+
+
+def supply_stack_price(net: DataFrame, supply_curve: DataFrame, supply_price: DataFrame, tech_subsets: DataFrame) -> DataFrame:
+    """The marginal supply step of each row of :func:`net_load`, and the load that none covers.
+
+    Variable renewables are no part of the stack, because the net load already deducts their
+    output.  The stack of a region and season is one short array, so each hour meets one row and
+    not every step.  Without a load to cover, no step is marginal and nothing is short.
+    """
+    stack_of = ["package_id", "region", "year", "season"]
+    variable = tech_subset_membership(tech_subsets).where("subset = 'vre'")
+    running = Window.partitionBy(*stack_of).orderBy("SupplyPrice", "tech", "step").rowsBetween(Window.unboundedPreceding, 0)
+    stacks = (
+        priced_steps(supply_curve, supply_price)
+        .join(variable, "tech", "left_anti")
+        .withColumn("covered", F.sum("SupplyCurve").over(running))
+        .groupBy(*stack_of)
+        .agg(
+            F.array_sort(F.collect_list(F.struct("SupplyPrice", "tech", "step", "covered"))).alias("stack"),
+            F.sum("SupplyCurve").alias("capacity"),
+        )
+    )
+    season = F.floor((F.col("hour") - 1) / HOURS_PER_SEASON) + 1
+    needed = F.col("net_mw") > 0
+    covering = F.filter("stack", lambda step: step["covered"] >= F.col("net_mw") - TOLERANCE_MW)
+    priced = net.withColumn("season", season).join(stacks, stack_of, "left").withColumn(
+        "marginal", F.when(needed, F.get(covering, F.lit(0)))
+    )
+    short = needed & F.col("marginal").isNull()
+    return priced.select(
+        "package_id",
+        "region",
+        "year",
+        "hour",
+        "net_mw",
+        "marginal.tech",
+        "marginal.step",
+        F.col("marginal.SupplyPrice").alias("price"),
+        F.when(short, F.col("net_mw") - F.coalesce("capacity", F.lit(0.0))).otherwise(0.0).alias("shortfall_mw"),
+    )

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridframe.operators.feed import hourly_model_inputs as feed_of_a_run
 from gridframe.operators import load as L
 from gridframe.operators import prices as P
 from gridframe.operators.rows import resolved_load
+from gridframe.session import fresh_work_dir
 from gridframe.sources.tables import read_table
 
 
@@ -236,3 +238,12 @@ FROM s JOIN h ON s.package_id = h.package_id
 WHERE NOT EXISTS (SELECT 1 FROM elec_prices e WHERE e.package_id = s.package_id AND e.region = s.region
                   AND e.year = s.year AND e.hour = h.hour)
 """
+
+
+def hourly_model_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Write the gap-free hourly feed of a model run as a typed table, and read it."""
+    tables = [read_table(spark, root, name) for name in ("base_load", "elec_prices", "load_scalars")]
+    feed = feed_of_a_run(*tables)
+    path = fresh_work_dir(spark, "model-inputs")
+    feed.write.parquet(path)
+    return spark.read.schema(feed.schema).parquet(path)

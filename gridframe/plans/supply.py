@@ -270,3 +270,10 @@ r(package_id, season, year, origin, destination, width) AS (
 SELECT package_id, season, year, origin, destination, max(width) AS width FROM r
 WHERE origin <> destination GROUP BY package_id, season, year, origin, destination
 """
+
+
+def supply_stack_price(spark: SparkSession, root: str) -> DataFrame:
+    """Each hour's marginal price from the supply stack, and the load that the stack can't cover."""
+    curve = read_table(spark, root, "supply_curve")
+    net = S.net_load(read_table(spark, root, "base_load"), read_table(spark, root, "vre_factors"), curve)
+    return S.supply_stack_price(net, curve, read_table(spark, root, "supply_price"), read_table(spark, root, "tech_subsets"))

@@ -103,12 +103,11 @@ def test_merged_lines_equal_the_rows_in_force(spark):
 
 
 def test_csv_package_round_trip(spark, scratch):
-    d = P.open_deliveries(spark, ROOT)
-    rows = current_rows(d.checked, d.headers)
-    result = {r.resource: r for r in PUB.write_csv_package(rows, d.manifest, f"{scratch}/csv", compression="gzip").collect()}
+    rows, manifest = PUB.staged_rows_in_force(spark, ROOT, f"{scratch}/rows")
+    result = {r.resource: r for r in PUB.write_csv_package(rows, manifest, f"{scratch}/csv", compression="gzip").collect()}
     for name, r in result.items():
         assert r.rows_written == r.rows_read_back
-        resource = d.manifest[name]
+        resource = manifest[name]
         back = PUB.read_csv_resource(spark, f"{scratch}/csv/{resource.file_name}", resource)
         written = PUB.typed_rows(rows, resource, with_package=False)
         assert back.exceptAll(written).count() == 0 and written.exceptAll(back).count() == 0
@@ -185,15 +184,14 @@ def test_stream_out_of_order_with_repeats_equals_batch(spark, scratch):
 def test_open_csv_package_and_conform(spark, scratch):
     from gridframe.sources.csv_package import conform, open_csv_package
 
-    d = P.open_deliveries(spark, ROOT)
-    rows = current_rows(d.checked, d.headers)
-    PUB.write_csv_package(rows, d.manifest, f"{scratch}/csv").collect()
-    tables = open_csv_package(spark, d.manifest, f"{scratch}/csv")
-    assert set(tables) == set(d.manifest.resources)
+    rows, manifest = PUB.staged_rows_in_force(spark, ROOT, f"{scratch}/rows")
+    PUB.write_csv_package(rows, manifest, f"{scratch}/csv").collect()
+    tables = open_csv_package(spark, manifest, f"{scratch}/csv")
+    assert set(tables) == set(manifest.resources)
     assert spark.sql("SELECT count(*) FROM baseload").first()[0] == tables["baseload"].count()
-    assert tables["tranlimit"].columns == d.manifest["tranlimit"].names
+    assert tables["tranlimit"].columns == manifest["tranlimit"].names
 
-    resource = d.manifest["capfactorvre"]
+    resource = manifest["capfactorvre"]
     # Text rows made up for the test: a padded key, an empty factor and a fractional key.
     text = spark.createDataFrame(
         [(" 7 ", "1", "2", "3.0", "0.5", "x"), ("7", "1", "2", "3", "", "y"), ("7.5", "1", "2", "3", "0.1", "z")],
