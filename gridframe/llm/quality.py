@@ -2,11 +2,16 @@
 
 Every rule is one number per document, larger meaning worse (the share of symbols, of repeated
 lines, ...), and rejects the documents above a cutoff.  Cutoffs are chosen on labelled
-documents, per stratum, from a fixed grid: a cutoff is admissible if an exact binomial test
-shows that it rejects less than ``max_false_reject / rules`` of the good documents, at level
-``error / (strata * rules * cutoffs)`` (Bonferroni).  The smallest admissible cutoff is used.
-With probability ``1 - error``, no stratum then loses more than ``max_false_reject`` of its good
-documents.  A stratum with too few labels to prove anything gets no cutoff: the rule is off.
+documents, per group, from a fixed grid: an exact binomial test must show that a cutoff rejects
+less than ``max_false_reject / rules`` of the good documents, at level ``error / (groups * rules)``
+(Bonferroni).  Cutoffs are tested from the loosest on, up to the first that fails, so their number
+costs no certainty.  The last one that passes is used.  With probability ``1 - error``, no group
+then loses more than ``max_false_reject`` of its good documents.
+
+A stratum with enough good documents to prove a cutoff is a group of its own.  All others share
+the cutoffs proven on their pooled documents, or on those of all strata if the pool is too small
+as well; the guarantee then holds for the pool, not for each stratum in it.  Strata without labels
+use the same cutoffs.  Rules are off only if all labels together prove nothing.
 
 Defined cases: null and empty texts have no words, so the base check fails them.  A null stratum
 is a stratum of its own.  A document counts as good if every label it has says so; labels without
@@ -113,17 +118,24 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 def smallest_safe_cutoff(counts: np.ndarray, max_rate: float, level: float) -> float | None:
     """``counts[i]``: good documents whose value lies above exactly ``i`` cutoffs of the grid."""
     above = counts[::-1].cumsum()[::-1]
-    for i, cutoff in enumerate(CUTOFFS):
-        if binomial_tail(int(above[i + 1]), int(above[0]), max_rate) <= level:
-            return cutoff
-    return None
+    safe = None
+    for i in reversed(range(len(CUTOFFS))):
+        if binomial_tail(int(above[i + 1]), int(above[0]), max_rate) > level:
+            break
+        safe = CUTOFFS[i]
+    return safe
+
 
+def documents_needed(max_rate: float, level: float) -> float:
+    """Good documents that prove a cutoff if it rejects none of them."""
+    return math.log(level) / math.log1p(-max_rate) if max_rate > 0 else math.inf
 
-def safe_cutoffs(good: DataFrame, max_false_reject: float, error: float) -> DataFrame:
-    """One row per stratum with a map from rule to cutoff, from good documents' rule values.
 
-    ``good`` has ``stratum`` and one column per rule.  What reaches a Python task is a histogram
-    of at most ``len(CUTOFFS) + 1`` rows per stratum and rule.
+def safe_cutoffs(good: DataFrame, max_false_reject: float, error: float) -> tuple[DataFrame, dict[str, float]]:
+    """Cutoffs by rule: one row per stratum with cutoffs of its own, and those of all other strata.
+
+    ``good`` has ``stratum`` and one column per rule.  What reaches Python is a histogram of at
+    most ``len(CUTOFFS) + 1`` rows per group and rule.
     """
     names = [name for name in good.columns if name != "stratum"]
     grid = F.array(*[F.lit(c) for c in CUTOFFS])
@@ -134,21 +146,34 @@ def safe_cutoffs(good: DataFrame, max_false_reject: float, error: float) -> Data
         .agg(F.count("*").alias("n")),
         "quality-histogram",
     )
-    tests = max(1, histogram.select("stratum").distinct().count()) * len(names) * len(CUTOFFS)
-
-    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+    # Groups are formed by their sizes alone, so the tests stay independent of the choice.
+    max_rate = max_false_reject / len(names)
+    sizes = histogram.where(F.col("rule") == names[0]).groupBy("stratum").agg(F.sum("n").alias("size"))
+    groups = 1 + sizes.where(F.col("size") >= documents_needed(max_rate, error / (2 * len(names)))).count()
+    level = error / (groups * len(names))
+    needed = documents_needed(max_rate, level)
+
+    def cutoff_of(rows: pd.DataFrame) -> float | None:
         counts = np.zeros(len(CUTOFFS) + 1, np.int64)
         counts[rows["above"]] = rows["n"]
-        cutoff = smallest_safe_cutoff(counts, max_false_reject / len(names), error / tests)
-        return pd.DataFrame({"stratum": rows["stratum"][:1], "rule": rows["rule"][:1], "cutoff": [cutoff]})
+        return smallest_safe_cutoff(counts, max_rate, level)
 
-    return (
-        histogram.groupBy("stratum", "rule")
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"stratum": rows["stratum"][:1], "rule": rows["rule"][:1], "cutoff": [cutoff_of(rows)]})
+
+    large = sizes.where(F.col("size") >= needed).select("stratum")
+    own = (
+        histogram.join(large, "stratum", "left_semi")
+        .groupBy("stratum", "rule")
         .applyInPandas(choose, "stratum string, rule string, cutoff double")
-        .where("cutoff is not null")
         .groupBy("stratum")
-        .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+        .agg(F.map_from_entries(F.collect_list(F.when(F.col("cutoff").isNotNull(), F.struct("rule", "cutoff")))).alias("cutoffs"))
     )
+    small = sizes.where(F.col("size") < needed).agg(F.sum("size")).first()[0] or 0
+    pool = histogram.join(large, "stratum", "left_anti") if small >= needed else histogram
+    pooled = pool.groupBy("rule", "above").agg(F.sum("n").alias("n")).toPandas()
+    shared = {rule: cutoff_of(rows) for rule, rows in pooled.groupby("rule")}
+    return own, {rule: cutoff for rule, cutoff in shared.items() if cutoff is not None}
 
 
 def judge_quality(
@@ -175,12 +200,13 @@ def judge_quality(
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     good_ids = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
     good = measured.where(~base_failed).join(good_ids, "doc_id", "left_semi")
-    cutoffs = safe_cutoffs(
+    cutoffs, shared = safe_cutoffs(
         good.select("stratum", *[value.alias(name) for name, value in rules().items()]), max_false_reject, error
     )
-    broken = F.array_compact(
-        F.array(*[F.when(value > F.try_element_at("cutoffs", F.lit(name)), F.lit(name)) for name, value in rules().items()])
+    cutoff = lambda name: F.when(F.col("cutoffs").isNull(), F.lit(shared.get(name)).cast("double")).otherwise(
+        F.try_element_at("cutoffs", F.lit(name))
     )
+    broken = F.array_compact(F.array(*[F.when(value > cutoff(name), F.lit(name)) for name, value in rules().items()]))
     return (
         measured.join(cutoffs, "stratum", "left")
         .withColumn("base_failed", base_failed)

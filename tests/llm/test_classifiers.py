@@ -48,6 +48,26 @@ def test_rules_need_enough_labels_and_spare_good_documents(spark):
     assert few.where("not kept").count() == 1
 
 
+def test_small_strata_share_cutoffs(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    langs = ["en"] * 2_000 + ["de"] * 600 + ["fr"] * 600
+    rows = [(i, good, lang) for i, lang in enumerate(langs)]
+    bad = [(-1 - i, good.replace(" ", "### "), lang) for i, lang in enumerate(["en", "de", "fr", "it", None])]
+    docs = spark.createDataFrame(rows + bad, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(len(langs))], "doc_id long, quality int")
+    for some in (labels, labels.where("doc_id < 2300")):  # the second leaves too few in de and fr together
+        judged = quality.judge_quality(docs, some)
+        assert {r.doc_id for r in judged.where("not kept").collect()} == {-1, -2, -3, -4, -5}
+
+
+def test_an_unsafe_rule_stays_off_in_a_large_stratum(spark):
+    good = " ".join(map("".join, itertools.product("abcd", repeat=3)))
+    rows = [(i, good.upper() if lang == "xx" else good, lang) for i, lang in enumerate(["en"] * 2_000 + ["xx"] * 2_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    assert quality.judge_quality(docs, labels).where("not kept").count() == 0
+
+
 def test_quality_of_odd_and_empty_tables(odd_docs, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.judge_quality(odd_docs, labels).count() == 2 * len(ODD)
