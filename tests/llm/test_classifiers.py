@@ -131,6 +131,28 @@ def test_licence_variants_share_a_digest(make_docs, spark):
     assert [r.license_id for r in sorted(found, key=lambda r: r.doc_id)] == ["MIT", "MIT", None, None] + [None] * len(ODD)
 
 
+def test_usual_forms_of_licences_are_found(make_docs, spark):
+    stored = lambda name: (licenses.files("gridframe.llm") / "license_texts" / f"{name}.txt").read_text()
+    mit, bsd, apache = stored("MIT"), stored("BSD-3-Clause"), stored("Apache-2.0")
+    named = bsd.replace("the University", "the copyright holder").replace("REGENTS", "COPYRIGHT HOLDERS")
+    bullets = re.sub(r"(?m)^[123]\.", "*", bsd.replace("the University", "Some Works, Inc."))
+    two = re.sub(r"(?s)3\. Neither.*?permission\.\n", "", named)
+    texts = {
+        "MIT License\n\nCopyright Some Name\n\n" + mit: "MIT",
+        "The MIT License (MIT)\n\nCopyright (c) 2020 Some Name\n\n" + mit: "MIT",
+        "ISC License\n\n" + stored("ISC").replace("THE AUTHOR DISCLAIMS", "SOME NAME DISCLAIMS"): "ISC",
+        "BSD 3-Clause License\n\nCopyright (c) 2020, Some Name\nAll rights reserved.\n\n" + named: "BSD-3-Clause",
+        bullets: "BSD-3-Clause",
+        "BSD 2-Clause License\n\n" + two: "BSD-2-Clause",
+        apache[: apache.index("APPENDIX")]: "Apache-2.0",
+        " ".join(apache[: apache.index("END OF TERMS")].split()): "Apache-2.0",
+        mit.replace("The above copyright notice", "No copyright notice"): None,
+        "MIT License": None,
+    }
+    found = licenses.match_licenses(make_docs(*texts), licenses.known_licenses(spark)).collect()
+    assert [r.license_id for r in sorted(found, key=lambda r: r.doc_id)] == list(texts.values())
+
+
 def test_base_spans_follow_their_patterns():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
