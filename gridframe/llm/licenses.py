@@ -42,8 +42,8 @@ NO_HOLDER = (
 
 # A line that names a holder or a year, or only reserves rights; not one that merely wraps there.
 COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n(©]*+(?:copyright:?\s*+(?:\(c\)|©|[0-9]{4}|[<\[{])"
-    rf"|copyright:?[ \t]++(?!(?:{NO_HOLDER})\b)\p{{L}}|\(c\)[ \t]++(?!you\b)|©|all rights reserved)[^\n]*+$"
+    r"(?m)^[^\p{L}\p{N}\r\n(©]*+(?:copyright:?\s*+(?:\(c\)|©|[0-9]{4}|[<\[{])"
+    rf"|copyright:?[ \t]++(?!(?:{NO_HOLDER})\b)\p{{L}}|\(c\)[ \t]++(?!you\b)|©|all rights reserved)[^\r\n]*+"
 )
 
 # What differs between copies of one licence, in lower-case words: its title, the numbers of a short

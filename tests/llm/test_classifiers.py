@@ -153,6 +153,13 @@ def test_usual_forms_of_licences_are_found(make_docs, spark):
     assert [r.license_id for r in sorted(found, key=lambda r: r.doc_id)] == list(texts.values())
 
 
+@pytest.mark.parametrize("end", ["\r\n", "\r"])
+def test_licences_with_other_line_ends(make_docs, spark, end):
+    mit = (licenses.files("gridframe.llm") / "license_texts" / "MIT.txt").read_text()
+    docs = make_docs(("Copyright (c) 2020 Some Name\n\n" + mit).replace("\n", end))
+    assert licenses.match_licenses(docs, licenses.known_licenses(spark)).first().license_id == "MIT"
+
+
 def test_base_spans_follow_their_patterns():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
