@@ -177,15 +177,25 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(fit - fit[best]).sum())
 
 
+def training_shares(counts: dict[str, int], most: int) -> dict[str, float]:
+    """The share of each language's texts to learn from: all of a rare one's, as many of each other's."""
+    shares, left = {}, float(most)
+    for i, (lang, n) in enumerate(sorted(counts.items(), key=lambda item: item[1])):
+        taken = min(n, left / (len(counts) - i))
+        shares[lang], left = taken / n, left - taken
+    return shares
+
+
 def learn_languages(labelled: DataFrame, model_path: str, max_training_docs: int = 20_000) -> LanguageModel:
     """Piece probabilities per language from rows of ``text`` and ``lang``.
 
-    At most about ``max_training_docs`` rows are used, drawn at random by a fixed seed.  What
+    At most about ``max_training_docs`` rows are used, drawn at random by a fixed seed.  Each
+    language has its own share of them, so rare ones are learned in a table of any size.  What
     reaches the driver is the model: one number per language and piece.
     """
     vocabulary = Vocabulary(pieces_of(model_path))
     rows = labelled.where("text is not null and lang is not null").select("lang", "text")
-    share = min(1.0, max_training_docs / max(1, rows.count()))
+    shares = training_shares({row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}, max_training_docs)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -203,7 +213,7 @@ def learn_languages(labelled: DataFrame, model_path: str, max_training_docs: int
                 yield pd.DataFrame({"lang": lang, "piece": used, "n": counts[used]})
 
     counts = (
-        rows.sample(share, seed=7).mapInPandas(spread, "lang string, piece long, n double")
+        rows.sampleBy("lang", shares, seed=7).mapInPandas(spread, "lang string, piece long, n double")
         .groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()
     )
     languages = sorted(counts["lang"].unique())

@@ -106,6 +106,15 @@ def test_languages_are_told_apart(make_docs, spark, tokenizers):
     assert nothing.predict(["text"]) == [("und", 0.0)]
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(make_docs, tokenizers):
+    rare = {"de": "das haus und der fluss", "fr": "la maison et la rivière", "es": "la casa y el río"}
+    langs = ["en"] * 4_000 + [lang for lang in rare for _ in range(8)]
+    docs = make_docs(*[rare.get(lang, "the house and the river") for lang in langs], langs=langs)
+    model = language.learn_languages(docs, f"{tokenizers}/piece_bpe_32k.model", max_training_docs=80)
+    assert [found for found, _ in model.predict(list(rare.values()))] == list(rare)
+    assert language.training_shares({"a": 100, "b": 10, "c": 1_000}, 110) == {"b": 1, "a": 0.5, "c": 0.05}
+
+
 def test_toxic_words_are_learned():
     rng = random.Random(3)
     texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(400)]
