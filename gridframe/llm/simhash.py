@@ -12,7 +12,8 @@ Close pairs are found exactly, without comparing all pairs:
   distance from a vantage point.  By the triangle inequality, two that are within the radius lie
   on the same side, or else within the radius of the boundary.  So a fingerprint belongs to one
   leaf and is sent as a visitor to those leaves beyond a boundary that it is close to.
-* Inside a leaf the full fingerprints are compared.
+* Inside a leaf the full fingerprints are compared.  Many that agree in a slice can't be split by
+  its tree.  An overfull leaf is cut into blocks, and each pair of blocks is a task of its own.
 
 The tree is built from a bounded sample, which decides how even the leaves are, never the result.
 Equal fingerprints are one before the search, so groups of copies weigh as much as one text.  A
@@ -41,6 +42,7 @@ SLICES = 3
 SAMPLE = 20_000
 LEAF_SIZE = 4_000
 MAX_LEAVES = 1 << 14
+BLOCK_SIZE = 16_000
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -135,6 +137,20 @@ def route(values: np.ndarray, nodes: list[tuple[int, int, int, int]], mask: np.u
         waiting.append((outer, rows[leaves], home[leaves] & ~inside[leaves]))
 
 
+def pair_blocks(values: np.ndarray, home: np.ndarray, residents: int, visitors: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(positions, pair, at home) for every pair of blocks that values of one leaf take part in.
+
+    So many blocks of residents meet each other and those of visitors.  Of two blocks that meet,
+    the first is at home and the second visits it.
+    """
+    mixed = (values ^ (values >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+    own = np.where(home, mixed % np.uint64(residents), residents + mixed % np.uint64(max(1, visitors))).astype(np.int64)
+    for other in range(residents + visitors):
+        rows = np.flatnonzero(home | (other < residents))
+        block = own[rows]
+        yield rows, np.minimum(block, other) * (residents + visitors) + np.maximum(block, other), block <= other
+
+
 def links_within(values: np.ndarray, home: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links from values to a representative of their group, covering all pairs with one at home."""
     residents, visitors = np.flatnonzero(home), np.flatnonzero(~home)
@@ -159,8 +175,8 @@ def links_within(values: np.ndarray, home: np.ndarray, max_bits: int) -> tuple[n
     return tuple(np.concatenate(links).T)
 
 
-def close_links(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect all fingerprints ``fp`` within ``max_bits`` of each other."""
+def meetings(distinct: DataFrame, max_bits: int, block_size: int) -> DataFrame:
+    """Fingerprints by the ``leaf`` and ``pair`` of blocks in which they are compared."""
     total = distinct.count()
     rows = distinct.sample(min(1.0, SAMPLE / max(1, total)), seed=11).limit(2 * SAMPLE).toPandas()
     sample = rows["fp"].to_numpy(np.int64).view(np.uint64)
@@ -168,20 +184,46 @@ def close_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     masks, radius = slice_masks(), max_bits // SLICES
     trees = distinct.sparkSession.sparkContext.broadcast([grow_tree(sample, mask, leaves) for mask in masks])
 
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def routed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for batch in batches:
-            values = batch["fp"].to_numpy(np.int64)
+            values = batch["fp"].to_numpy(np.int64).view(np.uint64)
             for number, (nodes, mask) in enumerate(zip(trees.value, masks)):
-                for leaf, positions, home in route(values.view(np.uint64), nodes, mask, radius):
-                    yield pd.DataFrame({"leaf": leaf * SLICES + number, "fp": values[positions], "home": home})
+                for leaf, positions, home in route(values, nodes, mask, radius):
+                    yield leaf * SLICES + number, values[positions], home
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for leaf, _, home in routed(batches):
+            yield pd.DataFrame({"leaf": [leaf], "residents": [home.sum()], "visitors": [(~home).sum()]})
+
+    overfull = {}
+    if total > block_size:
+        sizes = distinct.mapInPandas(count, "leaf long, residents long, visitors long").groupBy("leaf")
+        sizes = sizes.agg(F.sum("residents").alias("residents"), F.sum("visitors").alias("visitors"))
+        for leaf, residents, visitors in sizes.where(F.greatest("residents", "visitors") > block_size).collect():
+            overfull[leaf] = max(1, -(-residents // block_size)), -(-visitors // block_size)
+    blocks = distinct.sparkSession.sparkContext.broadcast(overfull)
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for leaf, values, home in routed(batches):
+            if leaf not in blocks.value:
+                yield pd.DataFrame({"leaf": leaf, "pair": 0, "fp": values.view(np.int64), "home": home})
+                continue
+            for rows, pair, first in pair_blocks(values, home, *blocks.value[leaf]):
+                yield pd.DataFrame({"leaf": leaf, "pair": pair, "fp": values[rows].view(np.int64), "home": first})
+
+    return distinct.mapInPandas(send, "leaf long, pair long, fp long, home boolean")
+
+
+def close_links(distinct: DataFrame, max_bits: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Links (``a``, ``b``) that connect all fingerprints ``fp`` within ``max_bits`` of each other."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = links_within(rows["fp"].to_numpy(np.int64).view(np.uint64), rows["home"].to_numpy(bool), max_bits)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return (
-        distinct.mapInPandas(send, "leaf long, fp long, home boolean")
-        .groupBy("leaf")
+        meetings(distinct, max_bits, block_size)
+        .groupBy("leaf", "pair")
         .applyInPandas(compare, "a long, b long")
         .distinct()
     )

@@ -26,6 +26,22 @@ def test_fingerprint_is_the_majority_of_shingle_hashes(text):
     assert simhash.fingerprint(text, 4) % 2**64 == plain_fingerprint(text)
 
 
+def test_overfull_leaves_are_compared_in_blocks(spark):
+    rng = np.random.default_rng(4)
+    # All agree in the lowest 21 bits, so one tree can't split them.
+    values = np.unique(rng.integers(0, 2**12, 1_500, dtype=np.int64) << 21 | rng.integers(0, 2**12, 1_500, dtype=np.int64) << 45)
+    distinct = spark.createDataFrame(pd.DataFrame({"fp": values}))
+    sizes = simhash.meetings(distinct, 4, 100).groupBy("leaf", "pair").count().toPandas()["count"]
+    assert sizes.max() < 300
+    close = np.bitwise_count(values[:, None] ^ values[None, :]) <= 4
+    labels = values.copy()
+    while (new := np.where(close, labels[None, :], labels.max()).min(axis=1)).tolist() != labels.tolist():
+        labels = new
+    found = connected_components(simhash.close_links(distinct, 4, 100)).toPandas()
+    component = dict(zip(found["node"], found["component"]))
+    assert [component.get(v, v) for v in values.tolist()] == labels.tolist()
+
+
 def test_links_reach_every_close_pair(spark):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2**63, 1_500, dtype=np.int64)
