@@ -8,7 +8,7 @@ spreads its count over the pieces of its segmentations in proportion to their pr
 a uniform model.
 
 Words are runs of letters in lower case; runs over ``LONGEST`` letters are scored in stretches of
-that length.  Characters outside the vocabulary count as pieces of a small fixed probability.
+that length, and no piece crosses from one to the next.  Characters outside the vocabulary count as pieces of a small fixed probability.
 
 Defined cases: null texts and texts without a letter are ``und`` with score 0.  Equal texts get
 equal results.  Without any labelled text nothing can be learned, and every text is ``und``.
@@ -32,7 +32,6 @@ from gridframe.llm.tokens import tokenizer_file
 UNKNOWN = "und"
 WORDS = re.compile(r"[^\W\d_]+")
 LONGEST = 24
-PIECE_LETTERS = 12
 UNSEEN = 1e-7
 REMEMBERED = 1 << 19
 WORDS_AT_ONCE = 20_000
@@ -45,7 +44,7 @@ def pieces_of(model_path: str) -> list[str]:
 
     model = SentencePieceProcessor(model_file=model_path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= PIECE_LETTERS and p.removeprefix("▁").isalpha())
+    return sorted(p for p in pieces if p.removeprefix("▁").isalpha())
 
 
 def stretches(text: str | None) -> list[str]:
@@ -56,10 +55,10 @@ def stretches(text: str | None) -> list[str]:
     return [("▁" if i == 0 else "") + word[i : i + LONGEST] for word in words for i in range(0, len(word), LONGEST)]
 
 
-def hashes_of(letters: np.ndarray) -> Iterator[np.ndarray]:
-    """For each length from 1 on, the hashes of all runs of so many letters."""
+def hashes_of(letters: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each length from 1 to ``longest``, the hashes of all runs of so many letters."""
     hashes = letters + np.uint64(1)
-    for length in range(1, PIECE_LETTERS + 1):
+    for length in range(1, longest + 1):
         if length > 1:
             hashes = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + letters[length - 1 :] + np.uint64(1)
         yield hashes
@@ -76,8 +75,8 @@ class Vocabulary:
     """
 
     def __init__(self, pieces: list[str]):
-        self.size = len(pieces)
-        hashes = np.array([list(hashes_of(letters_of(piece)))[len(piece) - 1][0] for piece in pieces], np.uint64)
+        self.size, self.longest = len(pieces), max(map(len, pieces))
+        hashes = np.array([list(hashes_of(letters_of(piece), len(piece)))[-1][0] for piece in pieces], np.uint64)
         self.ids = np.argsort(hashes)
         self.hashes = hashes[self.ids]
         self.possible = np.zeros(1 << 20, bool)
@@ -101,14 +100,15 @@ class Lattice:
         self.offsets = self.lengths.cumsum() - self.lengths
         letters = letters_of("".join(words[i] for i in self.order))
         self.pieces = [
-            vocabulary.find(hashes, vocabulary.size + (length > 1)) for length, hashes in enumerate(hashes_of(letters), 1)
+            vocabulary.find(hashes, vocabulary.size + (length > 1))
+            for length, hashes in enumerate(hashes_of(letters, vocabulary.longest), 1)
         ]
 
     def steps(self) -> Iterator[tuple[int, int, np.ndarray]]:
         """(start, end, pieces there), by end; the pieces are those of the first words."""
         for end in range(1, int(self.lengths.max(initial=0)) + 1):
             offsets = self.offsets[: np.searchsorted(-self.lengths, -end, side="right")]
-            for start in range(max(0, end - PIECE_LETTERS), end):
+            for start in range(max(0, end - len(self.pieces)), end):
                 yield start, end, self.pieces[end - start - 1][offsets + start]
 
     def forward(self, chances: np.ndarray) -> np.ndarray:

@@ -90,6 +90,14 @@ def test_word_probability_sums_all_segmentations():
         assert row == pytest.approx(np.log(total))
 
 
+def test_pieces_of_any_length_count(tokenizers):
+    assert {"authorization", "addeventlistener"} <= {p.removeprefix("▁") for p in language.pieces_of(f"{tokenizers}/piece_bpe_32k.model")}
+    vocabulary = language.Vocabulary(["a", "a" * 20])
+    chances = language.model_table(vocabulary.size, 1)
+    chances[:2, 0] = 0.5, 0.25
+    assert language.Lattice(["a" * 20], vocabulary).log_likelihood(chances)[0, 0] == pytest.approx(np.log(0.5**20 + 0.25))
+
+
 def test_languages_are_told_apart(make_docs, spark, tokenizers):
     samples = {"en": "the house and the river were there", "de": "das haus und der fluss waren dort nicht", "fr": "la maison et la rivière étaient là"}
     rng = random.Random(2)
