@@ -107,13 +107,27 @@ def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
     return decoded(ids)
 
 
+def round_trip(spark: SparkSession, text: Column, ranks_path: str) -> Column:
+    """``ids`` and the bytes they decode to (``decoded``), from one worker that holds the ranks once."""
+    shared = spark.sparkContext.broadcast(Path(ranks_path).read_bytes())
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def coded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = rank_encoder(shared.value)
+        for batch in texts:
+            ids = [coder.encode(text) for text in batch]
+            yield pd.DataFrame({"ids": ids, "decoded": [coder.decode(value) for value in ids]}, dtype=object)
+
+    return coded(text)
+
+
 def document_round_trip(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
     """Token count and checksums of every stored document's ids and of the bytes they decode to."""
     path = ranks_path or tokenizer_file("byte_bpe_50k.tiktoken")
-    ids = documents(spark, root).select("doc_id", encode(spark, F.col("text"), path).alias("ids"))
-    return ids.select(
+    coded = documents(spark, root).select("doc_id", round_trip(spark, F.col("text"), path).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.expr("octet_length(ids) div 4").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(spark, F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.expr("octet_length(coded.ids) div 4").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

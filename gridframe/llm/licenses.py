@@ -52,7 +52,7 @@ VARIABLE_PARTS = {
     r"^(?:(?:the|this|software|is|released|licensed|under|new|revised|modified|simplified|mit|x11|expat|isc|bsd|[23]|two|three"
     r"|clause|style|license) )++(?=permission |redistribution )": "",
     r"\b[1-3a-d] (?=redistributions |neither the name|you must |if the work )": "",
-    r"\bneither the names? of .{1,300}? nor the names? of (?:(?:its|their|any|other|the) )*contributors\b": "neither holder nor contributors",
+    r"\bneither the names? of .{1,300}? nor the names? of (?:(?:its|their|any|other|the) )*+contributors\b": "neither holder nor contributors",
     r"\bsoftware is provided by .{1,300}? as is\b": "software is provided by holder as is",
     r"\bas is and .{1,300}? disclaims? all warranties\b": "as is and holder disclaims all warranties",
     r"\bin no event shall .{1,300}? be liable\b": "in no event shall holder be liable",

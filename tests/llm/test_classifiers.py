@@ -205,3 +205,8 @@ def test_checksums_and_context_decide():
 def test_personal_data_in_odd_texts(odd_docs):
     found = odd_docs.select("text", pii.personal_spans("text").alias("s"), pii.redacted("text").alias("clean")).collect()
     assert all(r.s == [] and r.clean == r.text for r in found)
+
+
+def test_long_runs_of_words_are_no_licence(make_docs, spark):
+    text = "neither the name of x nor the names of " + "the " * 100_000
+    assert licenses.match_licenses(make_docs(text), licenses.known_licenses(spark)).first().license_id is None

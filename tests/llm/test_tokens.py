@@ -1,6 +1,7 @@
 """Token counts, ids and packing against the tokenizer libraries themselves."""
 
 import random
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,9 @@ from llm.conftest import ODD
 PIECES = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "　", "a", "b'", "it's", "19", "é", "中", "<|endoftext|>", "!", "́", "²"]
 
 
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 def odd_texts(n: int) -> list[str]:
     rng = random.Random(1)
     return ["".join(rng.choices(PIECES, k=rng.randint(0, 9))) for _ in range(n)]
@@ -43,8 +47,7 @@ def test_counts_match_the_library(odd_docs, spark, tokenizers):
 
 def test_rank_merges_match_the_library_and_decode_back(tokenizers):
     coder = byte_bpe.RankEncoder(Path(tokenizers, "byte_bpe_50k.tiktoken").read_bytes())
-    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=coder.ranks, special_tokens={})
+    library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=coder.ranks, special_tokens={})
     for text in [*odd_texts(5_000), "unbelievably", "x" * 5_000]:
         ids = coder.encode(text)
         assert ids == tokens.id_bytes(library.encode_ordinary(text)), repr(text)
@@ -58,6 +61,17 @@ def test_odd_texts_survive_the_round_trip(odd_docs, spark, tokenizers):
         assert bytes(row.back).decode() == (row.text or "")
 
 
+def test_stored_documents_round_trip(spark, scratch, odd_docs, tokenizers):
+    odd_docs.write.parquet(f"{scratch}/documents.parquet")
+    ranks = byte_bpe.RankEncoder(Path(tokenizers, "byte_bpe_50k.tiktoken").read_bytes()).ranks
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for row in byte_bpe.document_round_trip(spark, scratch).collect():
+        text = (ODD + ODD)[row.doc_id] or ""
+        ids = library.encode_ordinary(text)
+        assert row.n_tokens == len(ids) and row.ids_sha256 == sha256(tokens.id_bytes(ids)).hexdigest()
+        assert row.decoded_sha256 == sha256(text.encode()).hexdigest()
+
+
 def test_best_fit_fills_bins_without_overlap_and_bounds_hold():
     rng = np.random.default_rng(2)
     for lengths in [rng.integers(1, 100, 500), np.full(7, 51), np.array([60, 60, 40, 40]), np.array([34] * 9)]:
