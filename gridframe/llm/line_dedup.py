@@ -134,7 +134,9 @@ def drop_shared_lines(
     )
     rows = docs.select(F.struct(*keep).alias("doc"), F.col("doc_id").alias("of"), F.coalesce("text", F.lit("")).alias("text"))
     lines = text_lines(F.col("text"))
-    return rows.join(staged(dropped, "dropped-lines"), F.col("of").eqNullSafe(F.col("id")), "left").select(
+    # The places grow with the documents, so both sides are shuffled, in small tables as in large ones.
+    places = staged(dropped, "dropped-lines").hint("merge")
+    return rows.join(places, F.col("of").eqNullSafe(F.col("id")), "left").select(
         *[F.col(f"doc.{name}") for name in keep],
         F.struct(
             F.when(F.col("places").isNull(), F.col("text")).otherwise(without_lines(lines, F.col("places"))).alias("text"),
