@@ -35,21 +35,18 @@ def current_deliveries(headers: DataFrame) -> DataFrame:
         headers.where(F.col("accepted"))
         .groupBy("package_id", "resource")
         .agg(F.max(F.struct("sent_at", "delivery_id")).alias("_cur"))
-        .select("package_id", "resource", F.col("_cur.delivery_id").alias("delivery_id"))
+        .select("package_id", "resource", "_cur.delivery_id", "_cur.sent_at")
     )
 
 
-def current_rows(checked: DataFrame, headers: DataFrame) -> DataFrame:
-    """Good data lines of the deliveries in force, as cleaned cell text.
+def good_rows(checked: DataFrame) -> DataFrame:
+    """Good data lines as cleaned cell text.
 
     Columns: package_id, resource, delivery_id, line_no, cells (quotes removed,
     numeric cells trimmed, empty as null, in declared order).
     """
-    current = current_deliveries(headers).select("delivery_id")
-    good = checked.where(~F.col("bad")).join(current, "delivery_id", "left_semi")
-    return good.select(
-        "package_id", "resource", "delivery_id", "line_no", F.col("clean_cells").alias("cells")
-    )
+    cells = F.col("clean_cells").alias("cells")
+    return checked.where(~F.col("bad")).select("package_id", "resource", "delivery_id", "line_no", cells)
 
 
 def _key_count(manifest: Manifest) -> Column:
@@ -69,26 +66,24 @@ def _typed_text(cell: Column, declared: Column) -> Column:
     )
 
 
-def restatement_diff(checked: DataFrame, headers: DataFrame, manifest: Manifest) -> DataFrame:
+def latest_two(headers: DataFrame) -> DataFrame:
+    """The two latest accepted deliveries per (package_id, resource) that has two; ``newest`` marks the last."""
+    key = ["package_id", "resource"]
+    order = Window.partitionBy(*key).orderBy(F.col("sent_at").desc(), F.col("delivery_id").desc())
+    ranked = headers.where("accepted").withColumn("rank", F.row_number().over(order)).where("rank <= 2")
+    both = ranked.withColumn("both", F.max("rank").over(Window.partitionBy(*key)) == 2)
+    return both.where("both").select(*key, "delivery_id", (F.col("rank") == 1).alias("newest"))
+
+
+def restatement_diff(checked: DataFrame, pairs: DataFrame, manifest: Manifest) -> DataFrame:
     """Keys added, removed or changed by the delivery in force against the one before it.
 
-    For each (package_id, resource) with two or more accepted deliveries, the
-    two latest by (sent_at, delivery_id) are compared on their good lines,
-    matched on the typed key fields; keys seen twice in either delivery are
+    ``pairs`` are the deliveries to compare (see :func:`latest_two`) and ``checked`` their lines.
+    Good lines are matched on the typed key fields; keys seen twice in either delivery are
     skipped.  old_value and new_value are the last field's cleaned text.
     """
-    order = Window.partitionBy("package_id", "resource").orderBy(
-        F.col("sent_at").desc(), F.col("delivery_id").desc()
-    )
-    pair = (
-        headers.where(F.col("accepted"))
-        .select("package_id", "resource", "delivery_id", F.row_number().over(order).alias("_rn"))
-        .where(F.col("_rn") <= 2)
-    )
-    with_prev = pair.groupBy("package_id", "resource").agg(F.count(F.lit(1)).alias("_n"))
-    pair = pair.join(with_prev.where(F.col("_n") == 2), ["package_id", "resource"], "left_semi")
-
-    good = checked.where(~F.col("bad")).join(pair.select("delivery_id", "_rn"), "delivery_id")
+    order = F.when(F.col("newest"), 1).otherwise(2).alias("_rn")
+    good = checked.where(~F.col("bad")).join(pairs.select("delivery_id", order), "delivery_id")
     n_keys = _key_count(manifest)
     positions = F.sequence(F.lit(1), n_keys)
     rows = good.select(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.cells import INTEGER, NUMBER, STRING, integer_value, number_value, trim_space
-from gridframe.sources.deliveries import RAGGED_ROW, TYPE_ERROR, accepted_lines, typed_columns
+from gridframe.sources.deliveries import RAGGED_ROW, TYPE_ERROR, typed_columns
 from gridframe.sources.manifest import Resource
 
 REPORT_COLUMNS = [
@@ -66,20 +66,22 @@ def check_cells(accepted: DataFrame) -> DataFrame:
     )
 
 
-def delivery_report(headers: DataFrame, checked: DataFrame) -> DataFrame:
+def delivery_report(headers: DataFrame, accepted: DataFrame) -> DataFrame:
     """The outcome of each delivery: line counts, bad rows and cells, validity.
 
+    ``accepted`` holds the checked lines of the accepted deliveries.
+
     Counts are null for a rejected delivery (unknown file or bad header).
     """
-    stats = checked.groupBy("delivery_id").agg(
+    stats = accepted.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count(F.when(F.col("bad"), 1)).alias("_bad_rows"),
         F.sum(F.when(~F.col("ragged"), F.col("n_bad_cells")).otherwise(0)).alias("_bad_cells"),
     )
-    accepted = F.col("accepted")
+    passed = F.col("accepted")
 
     def count(c: str):
-        return F.when(accepted, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
+        return F.when(passed, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
 
     return headers.join(stats, "delivery_id", "left").select(
         "delivery_id",
@@ -89,7 +91,7 @@ def delivery_report(headers: DataFrame, checked: DataFrame) -> DataFrame:
         count("_rows").alias("n_rows"),
         count("_bad_rows").alias("n_bad_rows"),
         count("_bad_cells").alias("n_bad_cells"),
-        (accepted & (F.coalesce(F.col("_bad_rows"), F.lit(0)) == 0)).alias("valid"),
+        (passed & (F.coalesce(F.col("_bad_rows"), F.lit(0)) == 0)).alias("valid"),
     )
 
 
@@ -123,7 +125,7 @@ def quarantine(accepted: DataFrame) -> DataFrame:
     )
 
 
-def read_resource(checked: DataFrame, headers: DataFrame, resource: Resource, narrow_keys: bool = False) -> DataFrame:
+def read_resource(accepted: DataFrame, resource: Resource, narrow_keys: bool = False) -> DataFrame:
     """Good lines of accepted deliveries of one resource as typed rows.
 
     Columns: delivery_id, package_id, line_no and the declared fields in
@@ -131,33 +133,28 @@ def read_resource(checked: DataFrame, headers: DataFrame, resource: Resource, na
     bigint.  A delivery whose header is misordered, miscased, short or long is
     rejected as a whole, never bound by position.
     """
-    lines = accepted_lines(
-        checked.where((F.col("file_name") == resource.file_name) & ~F.col("bad")),
-        headers.where(F.col("file_name") == resource.file_name),
-    )
-    return lines.select(
-        "delivery_id", "package_id", "line_no", *typed_columns(resource, F.col("cells"), narrow_keys)
-    )
+    lines = accepted.where((F.col("resource") == resource.name) & ~F.col("bad"))
+    typed = typed_columns(resource, F.col("cells"), narrow_keys)
+    return lines.select("delivery_id", "package_id", "line_no", *typed)
 
 
-def describe_table(lines_with_cells: DataFrame, headers: DataFrame) -> DataFrame:
-    """Narrowest declared type of each column of each delivery of a known file.
+def describe_table(data: DataFrame, known: DataFrame) -> DataFrame:
+    """Narrowest declared type of each column of the ``known`` deliveries, of which ``data`` are the lines.
 
     Header names come from the delivery's own first line.  Lines whose cell
     count differs from the header's are ignored.  A column is integer when
     every non-empty cell is an integer, else number when every one is a
-    number, else string (also when it has no non-empty cell).
+    number, else string (also when it has no non-empty cell).  n_null counts
+    empty cells; cells of white space alone are empty in numeric columns only,
+    as strings are kept verbatim.
     """
-    known = headers.where(F.col("resource").isNotNull()).select(
-        "delivery_id", F.size("header_names").alias("_width"), "header_names"
-    )
-    data = lines_with_cells.where(F.col("line_no") > 1).join(
-        known.select("delivery_id", "_width"), "delivery_id"
-    ).where(F.size("cells") == F.col("_width"))
-    cells = data.select("delivery_id", F.posexplode("cells").alias("pos", "cell"))
+    width = F.size("header_names").alias("_width")
+    fitting = data.join(known.select("delivery_id", width), "delivery_id").where(F.size("cells") == F.col("_width"))
+    cells = fitting.select("delivery_id", F.posexplode("cells").alias("pos", "cell"))
     empty = trim_space(F.col("cell")) == ""
     stats = cells.groupBy("delivery_id", "pos").agg(
-        F.count(F.when(empty, 1)).alias("n_null"),
+        F.count(F.when(empty, 1)).alias("_blank"),
+        F.count(F.when(F.col("cell") == "", 1)).alias("_empty"),
         F.count(F.when(~empty, 1)).alias("_filled"),
         F.bool_and(empty | integer_value(F.col("cell")).isNotNull()).alias("_int"),
         F.bool_and(empty | number_value(F.col("cell")).isNotNull()).alias("_num"),
@@ -174,7 +171,7 @@ def describe_table(lines_with_cells: DataFrame, headers: DataFrame) -> DataFrame
         (F.col("pos") + 1).cast("bigint").alias("position"),
         "column",
         kind.alias("type"),
-        F.coalesce(F.col("n_null"), F.lit(0)).cast("bigint").alias("n_null"),
+        F.coalesce(F.when(kind == "string", F.col("_empty")).otherwise(F.col("_blank")), F.lit(0)).alias("n_null"),
     )
 
 

@@ -4,13 +4,17 @@ manifest): ``job(spark, root) -> DataFrame``."""
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.operators import deliveries as D
+from gridframe.operators import history as H
 from gridframe.operators import restatements as R
 from gridframe.operators import validation as V
+from gridframe.operators.index_sets import index_set_gaps as find_gaps
+from gridframe.session import fresh_work_dir
 from gridframe.sources import deliveries as lines_source
 from gridframe.sources.manifest import Manifest, catalog, load_manifest
 from gridframe.sources.tables import read_table
@@ -22,33 +26,43 @@ class Deliveries:
 
     manifest: Manifest
     raw: DataFrame
-    lines: DataFrame
-    headers: DataFrame
-    checked: DataFrame
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        """Deliveries with a header line, from these lines alone."""
+        return lines_source.delivery_headers(lines_source.first_lines(self.raw), self.manifest)
+
+    @cached_property
+    def arrived(self) -> DataFrame:
+        """All deliveries, also those without a header line."""
+        return lines_source.delivery_headers(lines_source.arrivals(self.raw), self.manifest)
+
+    def checked(self, deliveries: DataFrame) -> DataFrame:
+        """Checked data lines of some deliveries."""
+        return lines_source.checked_lines(self.raw, deliveries, self.manifest)
 
     @property
     def accepted(self) -> DataFrame:
-        return lines_source.accepted_lines(self.checked, self.headers)
+        return self.checked(self.headers.where("accepted"))
 
+    @property
+    def in_force(self) -> DataFrame:
+        """The good lines of each package's current deliveries, as cell texts."""
+        return R.good_rows(self.checked(R.current_deliveries(self.headers)))
 
-def open_deliveries(spark: SparkSession, root: str, resource: str | None = None, headers_only: bool = False) -> Deliveries:
-    """The store's deliveries; of one resource's file, or their first lines, if only those are needed.
 
-    Both limits apply before repeated lines are removed, so they reach the scan.
-    """
+def open_deliveries(spark: SparkSession, root: str, resource: str | None = None) -> Deliveries:
+    """The store's deliveries, or those of one resource's file; that limit reaches the scan."""
     manifest = load_manifest(read_table(spark, root, "package_fields"))
     raw = read_table(spark, root, "csv_lines")
     if resource is not None:
         raw = raw.where(F.col("file_name") == manifest[resource].file_name)
-    if headers_only:
-        raw = raw.where(F.col("line_no") == 1)
-    lines, headers = lines_source.prepare(raw, manifest)
-    return Deliveries(manifest, raw, lines, headers, lines_source.checked_lines(lines, manifest))
+    return Deliveries(manifest, raw)
 
 
 def check_header(spark: SparkSession, root: str) -> DataFrame:
     """Delivered files whose header differs from the declared field list."""
-    return V.check_header(open_deliveries(spark, root, headers_only=True).headers)
+    return V.check_header(open_deliveries(spark, root).headers)
 
 
 def check_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +73,7 @@ def check_cells(spark: SparkSession, root: str) -> DataFrame:
 def delivery_report(spark: SparkSession, root: str) -> DataFrame:
     """The outcome of every delivery, without writing anything."""
     d = open_deliveries(spark, root)
-    return V.delivery_report(d.headers, d.checked)
+    return V.delivery_report(d.arrived, d.accepted)
 
 
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
@@ -75,13 +89,13 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
 def read_baseload_csv(spark: SparkSession, root: str) -> DataFrame:
     """Accepted BaseLoad.csv deliveries as typed rows."""
     d = open_deliveries(spark, root, "baseload")
-    return V.read_resource(d.checked, d.headers, d.manifest["baseload"])
+    return V.read_resource(d.accepted, d.manifest["baseload"])
 
 
 def read_capfactorvre_csv(spark: SparkSession, root: str) -> DataFrame:
     """Accepted CapFactorVRE.csv deliveries with keys narrowed to integers."""
     d = open_deliveries(spark, root, "capfactorvre")
-    return V.read_resource(d.checked, d.headers, d.manifest["capfactorvre"], narrow_keys=True)
+    return V.read_resource(d.accepted, d.manifest["capfactorvre"], narrow_keys=True)
 
 
 def read_resource(spark: SparkSession, root: str, resource: str | None = None) -> DataFrame:
@@ -97,20 +111,22 @@ def read_resource(spark: SparkSession, root: str, resource: str | None = None) -
 
 def register_resources(d: Deliveries, names: list[str]) -> None:
     """Register resources as views of their declared columns, read from the manifest's files."""
+    accepted = d.accepted
     for name in names:
-        typed = V.read_resource(d.checked, d.headers, d.manifest[name])
+        typed = V.read_resource(accepted, d.manifest[name])
         typed.select(*[field.name for field in d.manifest[name].fields]).createOrReplaceTempView(name)
 
 
 def describe_table(spark: SparkSession, root: str) -> DataFrame:
     """Narrowest declared type of each column of each delivery, to draft a manifest."""
     d = open_deliveries(spark, root)
-    return V.describe_table(d.lines, d.headers)
+    known = d.headers.where(F.col("resource").isNotNull())
+    return V.describe_table(lines_source.data_lines(d.raw, known, d.manifest), known)
 
 
 def schema_drift_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct header seen per file name, with first and last receipt."""
-    return D.schema_drift_by_file(open_deliveries(spark, root, headers_only=True).headers)
+    return D.schema_drift_by_file(open_deliveries(spark, root).headers)
 
 
 def delivery_lateness(spark: SparkSession, root: str) -> DataFrame:
@@ -160,25 +176,45 @@ GROUP BY c.delivery_id, c.package_id, c.file_name
 def package_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Manifest resources without an accepted delivery, per delivered package."""
     d = open_deliveries(spark, root)
-    return D.package_completeness(d.headers, d.manifest)
+    return D.package_completeness(d.arrived, d.manifest)
 
 
 def upsert_restated_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the delivery in force per package and resource; restatements replace."""
-    d = open_deliveries(spark, root)
-    return R.current_rows(d.checked, d.headers)
+    return open_deliveries(spark, root).in_force
 
 
 def restatement_diff(spark: SparkSession, root: str) -> DataFrame:
     """Values a restated file changed relative to the delivery it replaced."""
     d = open_deliveries(spark, root)
-    return R.restatement_diff(d.checked, d.headers, d.manifest)
+    pairs = R.latest_two(d.headers)
+    return R.restatement_diff(d.checked(pairs), pairs, d.manifest)
+
+
+def value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered input value with the time for which it was in force, kept as a table.
+
+    ``values_as_of`` reads from it the inputs that were known at any past time.
+    """
+    d = open_deliveries(spark, root)
+    spans = H.spans_in_force(d.arrived.where(F.col("resource") != H.SET_TABLE))
+    history = H.value_history(d.checked(spans), spans)
+    path = fresh_work_dir(spark, "value-history")
+    history.write.partitionBy("resource").parquet(path)
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
+
+
+def index_set_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Regions, technologies, years, seasons, hours and end uses that some file of a package lacks."""
+    d = open_deliveries(spark, root)
+    current = R.current_deliveries(d.headers)
+    return find_gaps(d.checked(current), current, d.manifest)
 
 
 def tech_parameter_sheet(spark: SparkSession, root: str) -> DataFrame:
     """All per-technology parameters side by side, per package and technology."""
     d = open_deliveries(spark, root)
-    return R.tech_parameter_sheet(R.current_rows(d.checked, d.headers), d.manifest)
+    return R.tech_parameter_sheet(d.in_force, d.manifest)
 
 
 def open_package(spark: SparkSession, root: str) -> DataFrame:

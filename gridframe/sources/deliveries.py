@@ -8,13 +8,14 @@ delivery loaded twice repeats its rows; they count once.
 The functions here turn those rows into
 
 * one row per delivery with its header check (:func:`delivery_headers`), and
-* one row per distinct data line with its cells and problems
+* the data lines of wanted deliveries with their cells and problems
   (:func:`checked_lines`).
 
-Both are narrow, per-row expressions after one de-duplicating shuffle on
-``(delivery_id, line_no)``.  A delivery is never gathered into one task or
-group, so a delivery holding a large share of all lines is spread over the
-cluster like any other.
+Headers come from first lines alone, which the scan picks out.  Data lines are
+scanned once: lines of other deliveries are dropped first, then repeated ones,
+and what is left is checked.  The shuffle that finds repeated lines also
+spreads them evenly, so neither a delivery with a large share of all lines nor
+a well-compressed file keeps one task busy for long.
 """
 
 from __future__ import annotations
@@ -35,23 +36,14 @@ RAGGED_ROW = "ragged_row"
 TYPE_ERROR = "type_error"
 
 
-def distinct_lines(csv_lines: DataFrame) -> DataFrame:
-    """One row per ``(delivery_id, line_no)``; repeated loads collapse."""
-    return csv_lines.dropDuplicates(["delivery_id", "line_no"])
+# So many deliveries, of some dozen bytes each, may be sent to all executors.
+BROADCAST_DELIVERIES = 250_000
 
 
-def with_cells(lines: DataFrame, manifest_frame: DataFrame) -> DataFrame:
-    """Add cleaned ``text``, unquoted ``cells`` and the declared layout.
-
-    The manifest side is a broadcast of one row per resource; lines of files
-    that match no manifest file name keep a null ``resource``.
-    """
-    text = clean_line(F.col("line"), F.col("line_no"))
-    return (
-        lines.withColumn("text", text)
-        .withColumn("cells", split_cells(F.col("text")))
-        .join(manifest_frame, on="file_name", how="left")
-    )
+def sent_if_few(deliveries: DataFrame) -> DataFrame:
+    """Deliveries to join lines with: sent to all executors if they are few, else left to the planner."""
+    few = deliveries.limit(BROADCAST_DELIVERIES + 1).count() <= BROADCAST_DELIVERIES
+    return F.broadcast(deliveries) if few else deliveries
 
 
 def header_problems(header: Column) -> Column:
@@ -98,42 +90,50 @@ def header_problems(header: Column) -> Column:
     return F.concat(missing, wrong_case, extra, misordered)
 
 
-def delivery_headers(lines_with_cells: DataFrame) -> DataFrame:
-    """One row per delivery, with the check of its line 1.
+def first_lines(csv_lines: DataFrame) -> DataFrame:
+    """One row per delivery that has a line 1: what is known of the delivery, and that line."""
+    return (
+        csv_lines.where(F.col("line_no") == 1)
+        .select("delivery_id", "package_id", "file_name", "sent_at", "received_at", "line")
+        .distinct()
+    )
+
+
+def arrivals(csv_lines: DataFrame) -> DataFrame:
+    """One row per delivery, also without a line 1, received with the latest of its lines."""
+    times = [F.max(name).alias(name) for name in ("sent_at", "received_at")]
+    deliveries = csv_lines.groupBy("delivery_id", "package_id", "file_name").agg(*times)
+    return deliveries.join(first_lines(csv_lines).select("delivery_id", "line"), "delivery_id", "left")
+
+
+def delivery_headers(deliveries: DataFrame, manifest: Manifest) -> DataFrame:
+    """Deliveries (of :func:`first_lines` or :func:`arrivals`) with the check of their line 1.
 
     Columns: delivery_id, package_id, file_name, sent_at, received_at,
     resource (null when the file name matches no manifest file exactly),
-    header (cleaned text), header_names, problems, header_ok, accepted.
-    Deliveries come from all their lines (a map-side aggregate), so one
-    without a header line is still reported, as rejected with every declared
-    name missing.
+    header (cleaned text), header_names, problems, accepted.  A delivery
+    without a header line is rejected, with every declared name missing.
     """
-    deliveries = lines_with_cells.groupBy("delivery_id").agg(
-        F.first("package_id", ignorenulls=True).alias("package_id"),
-        F.first("file_name", ignorenulls=True).alias("file_name"),
-        F.max("sent_at").alias("sent_at"),
-        F.max("received_at").alias("received_at"),
-        F.first("resource", ignorenulls=True).alias("resource"),
-        F.first("field_names", ignorenulls=True).alias("field_names"),
-    )
-    first = lines_with_cells.where(F.col("line_no") == 1).select(
-        "delivery_id", F.col("text").alias("header"), F.col("cells").alias("header_names")
-    )
+    header = clean_line(F.col("line"), F.lit(1))
     names = F.coalesce(F.col("header_names"), F.array().cast("array<string>"))
-    problems = F.when(F.col("resource").isNotNull(), header_problems(names))
-    ok = F.col("resource").isNotNull() & F.coalesce(F.col("header_names") == F.col("field_names"), F.lit(False))
-    return deliveries.join(first, "delivery_id", "left").select(
-        "delivery_id",
-        "package_id",
-        "file_name",
-        "sent_at",
-        "received_at",
-        "resource",
-        "header",
-        "header_names",
-        problems.alias("problems"),
-        ok.alias("header_ok"),
-    ).withColumn("accepted", F.col("header_ok"))
+    known = F.col("resource").isNotNull()
+    return (
+        deliveries.withColumn("header", header)
+        .withColumn("header_names", split_cells(F.col("header")))
+        .join(manifest.frame(deliveries.sparkSession), "file_name", "left")
+        .select(
+            "delivery_id",
+            "package_id",
+            "file_name",
+            "sent_at",
+            "received_at",
+            "resource",
+            "header",
+            "header_names",
+            F.when(known, header_problems(names)).alias("problems"),
+            (known & F.coalesce(F.col("header_names") == F.col("field_names"), F.lit(False))).alias("accepted"),
+        )
+    )
 
 
 def _cell_checks() -> Column:
@@ -156,24 +156,39 @@ def _cell_checks() -> Column:
     )
 
 
-def checked_lines(lines_with_cells: DataFrame, manifest: Manifest | None = None) -> DataFrame:
-    """Data lines (line_no > 1) of files with a known resource, with their problems.
+def data_lines(csv_lines: DataFrame, deliveries: DataFrame, manifest: Manifest) -> DataFrame:
+    """Data lines (line_no > 1) of ``deliveries`` (delivery_id, resource) with their cells.
+
+    Adds the cleaned ``text``, its unquoted ``cells`` and the resource's declared layout.  Lines of
+    a delivery that was loaded twice come once.
+    """
+    wanted = sent_if_few(deliveries.select("delivery_id", "resource"))
+    lines = csv_lines.where(F.col("line_no") > 1).select("delivery_id", "package_id", "line_no", "line")
+    return (
+        lines.join(wanted, "delivery_id")
+        .distinct()
+        .withColumn("text", clean_line(F.col("line"), F.col("line_no")))
+        .withColumn("cells", split_cells(F.col("text")))
+        .join(manifest.frame(csv_lines.sparkSession).drop("file_name"), "resource")
+    )
+
+
+def checked_lines(csv_lines: DataFrame, deliveries: DataFrame, manifest: Manifest) -> DataFrame:
+    """The data lines of ``deliveries`` (see :func:`data_lines`) with their problems.
 
     Adds: ragged (cell count differs from the field count), bad_cells
     (array of (column, value) that break their type; empty for ragged lines),
     n_bad_cells, bad (ragged or any bad cell), and clean_cells (the cells as
     typed readers see them, aligned with the declared fields).
 
-    With the ``manifest``, a line that matches its resource's clean-line
-    pattern is known good in one match; only the others are checked cell by
-    cell, which is what names the bad cells.
+    A line that matches its resource's clean-line pattern is known good in one
+    match; only the others are checked cell by cell, which is what names the
+    bad cells.
     """
-    data = lines_with_cells.where((F.col("line_no") > 1) & F.col("resource").isNotNull())
+    data = data_lines(csv_lines, deliveries, manifest)
     ragged = F.size(F.col("cells")) != F.size(F.col("field_names"))
     no_problem = F.array().cast("array<struct<column:string,value:string>>")
-    known_good = (
-        manifest.clean_line_check(F.col("text"), F.col("resource")) if manifest is not None else F.lit(False)
-    )
+    known_good = manifest.clean_line_check(F.col("text"), F.col("resource"))
     bad_cells = F.when(ragged | known_good, no_problem).otherwise(
         F.transform(
             F.filter(_cell_checks(), lambda c: ~c["ok"]),
@@ -193,25 +208,6 @@ def checked_lines(lines_with_cells: DataFrame, manifest: Manifest | None = None)
     )
 
 
-def accepted_lines(checked: DataFrame, headers: DataFrame) -> DataFrame:
-    """Checked data lines of deliveries whose header passed.
-
-    A left-semi join on delivery_id: the per-delivery side is one row per file
-    and becomes a broadcast when its runtime size is under the broadcast
-    threshold; otherwise it is a shuffled join whose skewed partitions the
-    adaptive planner splits.
-    """
-    ok = headers.where(F.col("accepted")).select("delivery_id")
-    return checked.join(ok, on="delivery_id", how="left_semi")
-
-
-def prepare(csv_lines: DataFrame, manifest: Manifest) -> tuple[DataFrame, DataFrame]:
-    """Distinct lines with cells, and the per-delivery header table."""
-    spark = csv_lines.sparkSession
-    lines = with_cells(distinct_lines(csv_lines), manifest.frame(spark))
-    return lines, delivery_headers(lines)
-
-
 def typed_columns(resource: Resource, cells: Column, narrow_keys: bool = False) -> list[Column]:
     """Declared columns of ``resource`` typed from an aligned array of cells."""
     from gridframe.functions.cells import typed_cell

@@ -77,36 +77,23 @@ def window_start(received_at) -> F.Column:
     return F.window(received_at, WINDOW).start
 
 
-def bad_line_flags(lines_with_cells: DataFrame, headers: DataFrame, manifest: Manifest | None = None) -> DataFrame:
-    """Data lines with ``bad``: a line is bad when its delivery is rejected
-    (bad header or unknown file) or when check_cells reports it."""
-    data = lines_with_cells.where(F.col("line_no") > 1)
-    checked = lines_source.checked_lines(lines_with_cells, manifest).select("delivery_id", "line_no", F.col("bad").alias("_cell_bad"))
-    status = headers.select("delivery_id", "accepted")
-    return (
-        data.join(checked, ["delivery_id", "line_no"], "left")
-        .join(status, "delivery_id", "left")
-        .select(
-            "delivery_id",
-            "file_name",
-            "received_at",
-            "line_no",
-            (~F.coalesce(F.col("accepted"), F.lit(False)) | F.coalesce(F.col("_cell_bad"), F.lit(False))).alias("bad"),
-        )
+def delivery_window_counts(csv_lines: DataFrame, headers: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Data lines and bad lines per (delivery_id, file_name, hour of receipt).
+
+    All lines of a rejected delivery are bad.  ``accepted`` holds the checked lines of the others.
+    """
+    lines = csv_lines.where("line_no > 1").select("delivery_id", "file_name", "received_at", "line_no").distinct()
+    bad_cells = accepted.where("bad").select("delivery_id", "line_no", F.lit(True).alias("_bad"))
+    passed = headers.where("accepted").select("delivery_id", F.lit(True).alias("_passed"))
+    flagged = lines.join(bad_cells, ["delivery_id", "line_no"], "left").join(passed, "delivery_id", "left")
+    return flagged.groupBy("delivery_id", "file_name", window_start(F.col("received_at")).alias("window_start")).agg(
+        F.count("*").alias("n_lines"), F.count_if(F.col("_bad").isNotNull() | F.col("_passed").isNull()).alias("n_bad")
     )
 
 
-def delivery_window_counts(lines_with_cells: DataFrame, headers: DataFrame, manifest: Manifest | None = None) -> DataFrame:
-    """Data lines and bad lines per (delivery_id, file_name, hour of receipt)."""
-    flags = bad_line_flags(lines_with_cells, headers, manifest)
-    return flags.groupBy(
-        "delivery_id", "file_name", window_start(F.col("received_at")).alias("window_start")
-    ).agg(F.count(F.lit(1)).alias("n_lines"), F.count(F.when(F.col("bad"), 1)).alias("n_bad"))
-
-
-def line_counts(lines_with_cells: DataFrame, headers: DataFrame, manifest: Manifest | None = None) -> DataFrame:
+def line_counts(csv_lines: DataFrame, headers: DataFrame, accepted: DataFrame) -> DataFrame:
     """Data lines and bad lines per (file_name, hour of receipt)."""
-    return _window_totals(delivery_window_counts(lines_with_cells, headers, manifest))
+    return _window_totals(delivery_window_counts(csv_lines, headers, accepted))
 
 
 def _window_totals(per_delivery: DataFrame) -> DataFrame:
@@ -160,10 +147,9 @@ class DeliveryLanding:
 
         landed = self._landed(spark, "lines", epoch, buckets).drop("epoch")
         mine = landed.join(touched, "delivery_id", "left_semi")
-        lines, headers = lines_source.prepare(mine, self.manifest)
-        checked = lines_source.checked_lines(lines, self.manifest)
-        _put(V.delivery_report(headers, checked), self.path("outcomes"), epoch)
-        accepted = lines_source.accepted_lines(checked, headers)
+        headers = lines_source.delivery_headers(lines_source.arrivals(mine), self.manifest)
+        accepted = lines_source.checked_lines(mine, headers.where("accepted"), self.manifest)
+        _put(V.delivery_report(headers, accepted), self.path("outcomes"), epoch)
         _put(
             accepted.where(~F.col("bad")).select(
                 "delivery_id", "package_id", "resource", "line_no", F.col("clean_cells").alias("cells")
@@ -172,7 +158,7 @@ class DeliveryLanding:
             epoch,
         )
         _put(V.quarantine(accepted), self.path("quarantine"), epoch)
-        _put(delivery_window_counts(lines, headers, self.manifest), self.path("delivery_windows"), epoch)
+        _put(delivery_window_counts(mine, headers, accepted), self.path("delivery_windows"), epoch)
 
         keys = batch.select("package_id", "file_name").distinct()
         deliveries = self._landed(spark, "deliveries", epoch).drop("epoch")

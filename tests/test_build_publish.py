@@ -5,11 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from gridframe.operators.restatements import current_rows
 from gridframe.plans import build as B
 from gridframe.plans import deliveries as P
 from gridframe.plans import publish as PUB
-from gridframe.sources import deliveries as lines_source
 from gridframe.sources.csv_package import open_described_package
 from gridframe.sources.manifest import load_manifest, manifest_of
 from gridframe.sources.tables import read_table
@@ -53,8 +51,8 @@ def test_resume_after_stop_equals_one_run(spark, scratch):
     assert len(recorded) == 3
     # A stop in the middle of the next sitting: its output is written, its record is not.
     manifest = load_manifest(fields)
-    ls, hs = lines_source.prepare(lines.where(F.col("delivery_id") == late), manifest)
-    B.write_outputs(spark, manifest, hs, lines_source.checked_lines(ls), f"{out}/attempts/attempt=stopped")
+    stopped = f"{out}/attempts/attempt=stopped"
+    B.write_outputs(spark, manifest, lines.where(F.col("delivery_id") == late), stopped, f"{stopped}/lines")
     assert _rows(B.committed_deliveries(spark, out)) == recorded
     assert not B.build_incremental(spark, lines, fields, out, max_deliveries=5)
     assert B.build_incremental(spark, lines, fields, out) and B.build_incremental(spark, lines, fields, out)
@@ -93,7 +91,7 @@ def test_restatements_merge_in_any_order(spark, scratch):
         tables.append(_rows(B.table_in_force(spark, out, "baseload")))
     assert tables[0] == tables[1]
     d = P.open_deliveries(spark, ROOT, "baseload")
-    rows = current_rows(d.checked, d.headers).where(F.col("package_id") != last.package_id)
+    rows = d.in_force.where(F.col("package_id") != last.package_id)
     expected = PUB.typed_rows(rows, d.manifest["baseload"])
     assert sorted(str(row[1:]) for row in tables[0]) == sorted(str(tuple(row)) for row in expected.collect())
 
@@ -141,14 +139,14 @@ def test_opened_package_is_registered_by_name(spark):
 
 def test_sql_over_the_rows_in_force(spark):
     d = P.open_deliveries(spark, ROOT, "baseload")
-    loads = PUB.typed_rows(current_rows(d.checked, d.headers), d.manifest["baseload"])
+    loads = PUB.typed_rows(d.in_force, d.manifest["baseload"])
     peaks = {(r.package_id, r.region): r.Load for r in loads.orderBy(F.col("Load").asc_nulls_first()).collect()}
     assert {(r.package_id, r.region): r.peak_load for r in PUB.sql_query(spark, ROOT).collect()} == peaks
 
 
 def test_parquet_package_round_trip(spark, scratch):
     d = P.open_deliveries(spark, ROOT)
-    rows = current_rows(d.checked, d.headers)
+    rows = d.in_force
     counts = PUB.write_parquet_package(rows, d.manifest, f"{scratch}/pq", compression="zstd")
     assert counts.agg(F.sum("n_rows")).first()[0] == rows.count()
     resource = d.manifest["capfactorvre"]
@@ -174,7 +172,7 @@ def test_stream_out_of_order_with_repeats_equals_batch(spark, scratch):
     ingest.start_delivery_stream(spark, f"{landing}/*", manifest, out, f"{scratch}/ckpt").awaitTermination()
     assert _rows(ingest.delivery_outcomes(spark, out)) == _rows(P.delivery_report(spark, ROOT))
     d = P.open_deliveries(spark, ROOT)
-    assert _rows(ingest.bad_line_counts(spark, out)) == _rows(ingest.line_counts(d.lines, d.headers))
+    assert _rows(ingest.bad_line_counts(spark, out)) == _rows(ingest.line_counts(d.raw, d.arrived, d.accepted))
     assert _rows(ingest.package_state(spark, out)) == _rows(P.latest_delivery_per_file(spark, ROOT))
     # Restarting on the same checkpoint with nothing new changes nothing.
     ingest.start_delivery_stream(spark, f"{landing}/*", manifest, out, f"{scratch}/ckpt").awaitTermination()
