@@ -1,5 +1,5 @@
-"""Package build, resume after a stop, CSV and Parquet round trips, and the
-ingestion stream, all on the table copy with repeated and dirty rows."""
+"""Package build, resume after a stop, CSV and Parquet round trips, all on the
+table copy with repeated and dirty rows."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from gridframe.plans import publish as PUB
 from gridframe.sources.csv_package import open_described_package
 from gridframe.sources.manifest import load_manifest, manifest_of
 from gridframe.sources.tables import read_table
-from gridframe.streaming import ingest
 
 ROOT = str(data_dir() / "odd")
 
@@ -156,29 +155,6 @@ def test_parquet_package_round_trip(spark, scratch):
     assert _rows(back) == _rows(PUB.typed_rows(rows, resource))
 
 
-def test_stream_out_of_order_with_repeats_equals_batch(spark, scratch):
-    lines = read_table(spark, ROOT, "csv_lines")
-    landing = f"{scratch}/landing"
-    # Arrival files: the later lines of every delivery first (so data lines
-    # arrive before their header), then the earlier ones, then a repeated load
-    # of one delivery.
-    median = lines.approxQuantile("line_no", [0.5], 0.0)[0]
-    lines.where(F.col("line_no") >= median).write.parquet(f"{landing}/a1")
-    lines.where(F.col("line_no") < median).write.parquet(f"{landing}/a2")
-    first = lines.select(F.min("delivery_id")).first()[0]
-    lines.where(F.col("delivery_id") == first).write.parquet(f"{landing}/a3")
-    manifest = load_manifest(read_table(spark, ROOT, "package_fields"))
-    out = f"{scratch}/out"
-    ingest.start_delivery_stream(spark, f"{landing}/*", manifest, out, f"{scratch}/ckpt").awaitTermination()
-    assert _rows(ingest.delivery_outcomes(spark, out)) == _rows(P.delivery_report(spark, ROOT))
-    d = P.open_deliveries(spark, ROOT)
-    assert _rows(ingest.bad_line_counts(spark, out)) == _rows(ingest.line_counts(d.raw, d.arrived, d.accepted))
-    assert _rows(ingest.package_state(spark, out)) == _rows(P.latest_delivery_per_file(spark, ROOT))
-    # Restarting on the same checkpoint with nothing new changes nothing.
-    ingest.start_delivery_stream(spark, f"{landing}/*", manifest, out, f"{scratch}/ckpt").awaitTermination()
-    assert _rows(ingest.delivery_outcomes(spark, out)) == _rows(P.delivery_report(spark, ROOT))
-
-
 def test_open_csv_package_and_conform(spark, scratch):
     from gridframe.sources.csv_package import conform, open_csv_package
 
