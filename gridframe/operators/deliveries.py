@@ -7,9 +7,10 @@ send and receive times), so they stay small however many lines a file has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridframe.functions.cells import trim_space
 from gridframe.sources.manifest import Manifest
 
 LATE_AFTER_SECONDS = 3600
@@ -113,3 +114,36 @@ def package_completeness(headers: DataFrame, manifest: Manifest) -> DataFrame:
         ).alias("m"),
     )
     return missing.select("package_id", F.col("m.resource").alias("resource"), F.col("m.reason").alias("reason"))
+
+
+def suggest_names(headers: DataFrame, unknown_files: DataFrame, manifest: Manifest, max_edits: int = 2) -> DataFrame:
+    """The declared name that was probably meant by each undeclared file or header name.
+
+    ``unknown_files`` (delivery_id, file_name) are compared with the manifest's file names, and the
+    names of a header with the fields that it lacks.  Distinct names are compared only once, each
+    with the few names that the manifest declares for it.
+    """
+    every_file = F.array(*[F.lit(name) for name in sorted(manifest.by_file)])
+    files = unknown_files.select("delivery_id", F.lit("file").alias("kind"), F.col("file_name").alias("name"), every_file.alias("declared"))
+    fields = F.create_map(
+        *[part for r in manifest.resources.values() for part in (F.lit(r.name), F.array(*[F.lit(name) for name in r.names]))]
+    )[F.col("resource")]
+    names = headers.where(F.col("resource").isNotNull()).select(
+        "delivery_id",
+        F.lit("field").alias("kind"),
+        F.explode(F.array_except("header_names", fields)).alias("name"),
+        F.array_sort(F.array_except(fields, F.col("header_names"))).alias("declared"),
+    )
+    undeclared = files.unionByName(names)
+
+    def plain(name: Column) -> Column:
+        return F.lower(trim_space(name))
+
+    near = F.filter(
+        F.transform("declared", lambda d: F.struct(F.levenshtein(plain(F.col("name")), plain(d), max_edits).alias("edits"), d.alias("suggestion"))),
+        lambda found: found["edits"] >= 0,
+    )
+    nearest = undeclared.select("name", "declared").distinct().withColumn("best", F.array_min(near))
+    return undeclared.join(nearest, ["name", "declared"]).select(
+        "delivery_id", "kind", "name", "best.suggestion", F.col("best.edits").cast("bigint").alias("edits")
+    )

@@ -14,8 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from gridframe.operators.rows import integral_links
 from gridframe.session import checkpoint_root
@@ -196,3 +199,56 @@ def region_network_components(transfer_limits: DataFrame) -> DataFrame:
         labels = smallest.drop("before")
         if smallest.where(F.col("component") != F.col("before")).isEmpty():
             return labels
+
+
+def greatest_flow(left: np.ndarray, origin: int, destination: int) -> float:
+    """The most that can flow through a matrix of link limits, which is changed to what is left of them.
+
+    Shortest ways with room to spare are filled one after another; a way may undo earlier flow.
+    """
+    total = 0.0
+    while True:
+        came_from = np.full(len(left), -1)
+        came_from[origin] = origin
+        reached = np.array([origin])
+        while came_from[destination] < 0 and len(reached):
+            open_links = (left[reached] > 0) & (came_from < 0)
+            new = np.flatnonzero(open_links.any(axis=0))
+            came_from[new] = reached[open_links[:, new].argmax(axis=0)]
+            reached = new
+        if came_from[destination] < 0:
+            return total
+        way = [destination]
+        while way[-1] != origin:
+            way.append(came_from[way[-1]])
+        ends, starts = np.array(way[:-1]), np.array(way[1:])
+        room = left[starts, ends].min()
+        left[starts, ends] -= room
+        left[ends, starts] += room
+        total += room
+
+
+@F.pandas_udf(ArrayType(StructType().add("destination", LongType()).add("capacity", DoubleType())))
+def capacities(origins: pd.Series, sources: pd.Series, targets: pd.Series, widths: pd.Series) -> pd.Series:
+    """What can flow from an origin to every region that it reaches, by a network's links."""
+    found = []
+    for origin, source, target, width in zip(origins, sources, targets, widths, strict=True):
+        regions, at = np.unique(np.concatenate([source, target]), return_inverse=True)
+        limits = np.zeros((len(regions), len(regions)))
+        limits[at[: len(source)], at[len(source) :]] = width
+        start = int(np.searchsorted(regions, origin))
+        flows = [(int(regions[end]), greatest_flow(limits.copy(), start, end)) for end in range(len(regions)) if end != start]
+        found.append([{"destination": region, "capacity": flow} for region, flow in flows if flow > 0])
+    return pd.Series(found, dtype=object)
+
+
+def max_transfer_capacity(transfer_limits: DataFrame) -> DataFrame:
+    """Greatest total power that can flow from each region to each other one, over all paths at once.
+
+    A network has at most one link per pair of regions, so its links fit into one row.  Each of its
+    origins is a row of its own, which spreads the work.
+    """
+    networks = directed_edges(transfer_limits).groupBy(*NETWORK).agg(F.collect_list(F.struct("src", "dst", "width")).alias("links"))
+    origins = networks.select("*", F.explode(F.array_distinct("links.src")).alias("origin")).repartition(*NETWORK, "origin")
+    reached = capacities("origin", "links.src", "links.dst", "links.width")
+    return origins.select(*NETWORK, "origin", F.inline(reached))

@@ -173,6 +173,13 @@ GROUP BY c.delivery_id, c.package_id, c.file_name
 """
 
 
+def suggest_names(spark: SparkSession, root: str) -> DataFrame:
+    """The declared name probably meant by each misspelt file name or header name."""
+    d = open_deliveries(spark, root)
+    unknown = d.raw.where(~F.col("file_name").isin(*d.manifest.by_file)).select("delivery_id", "file_name").distinct()
+    return D.suggest_names(d.headers, unknown, d.manifest)
+
+
 def package_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Manifest resources without an accepted delivery, per delivered package."""
     d = open_deliveries(spark, root)

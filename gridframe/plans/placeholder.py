@@ -1,8 +1,8 @@
 """The original command line's placeholder arithmetic, run over a table of pairs.
 
 Pairs come from ``lineitem``: a = l_linenumber, b = l_suppkey mod 5.  The text
-arguments are l_linenumber as text and a text column of the line: l_shipmode
-where the table has it, else l_returnflag.
+arguments are l_linenumber and, for lines flagged N, l_suppkey between two
+spaces; other lines give their flag, which is no number.
 """
 
 from __future__ import annotations
@@ -53,8 +53,9 @@ FROM lineitem
 def parse_int_args(spark: SparkSession, root: str) -> DataFrame:
     """Two text arguments parsed into integers, missing ones defaulting to 2."""
     li = read_table(spark, root, "lineitem")
-    beta = "l_shipmode" if "l_shipmode" in li.columns else "l_returnflag"
-    args = li.select(F.col("l_linenumber").cast("string").alias("alpha"), F.col(beta).alias("beta"))
+    padded = F.concat(F.lit(" "), F.col("l_suppkey").cast("string"), F.lit(" "))
+    beta = F.when(F.col("l_returnflag") == "N", padded).otherwise(F.col("l_returnflag"))
+    args = li.select(F.col("l_linenumber").cast("string").alias("alpha"), beta.alias("beta"))
     a = S.parse_int_arg(F.col("alpha"))
     b = S.parse_int_arg(F.col("beta"))
     return args.select(
@@ -67,7 +68,8 @@ def parse_int_args(spark: SparkSession, root: str) -> DataFrame:
 
 
 PARSE_INT_ARGS_SQL = """
-WITH t AS (SELECT CAST(l_linenumber AS VARCHAR) AS alpha, l_returnflag AS beta FROM lineitem),
+WITH t AS (SELECT CAST(l_linenumber AS VARCHAR) AS alpha,
+                  CASE WHEN l_returnflag = 'N' THEN ' ' || l_suppkey || ' ' ELSE l_returnflag END AS beta FROM lineitem),
 v AS (SELECT alpha, beta,
         CASE WHEN alpha IS NULL THEN 2 WHEN regexp_full_match(alpha, '\\s*[+-]?[0-9]+(_[0-9]+)*\\s*')
              THEN TRY_CAST(replace(trim(alpha), '_', '') AS BIGINT) END AS a,

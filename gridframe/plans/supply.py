@@ -277,3 +277,8 @@ def supply_stack_price(spark: SparkSession, root: str) -> DataFrame:
     curve = read_table(spark, root, "supply_curve")
     net = S.net_load(read_table(spark, root, "base_load"), read_table(spark, root, "vre_factors"), curve)
     return S.supply_stack_price(net, curve, read_table(spark, root, "supply_price"), read_table(spark, root, "tech_subsets"))
+
+
+def max_transfer_capacity(spark: SparkSession, root: str) -> DataFrame:
+    """Largest power that can flow between two regions over all paths together."""
+    return N.max_transfer_capacity(read_table(spark, root, "transfer_limits"))
