@@ -47,3 +47,12 @@ def test_typed_reads_prune_columns(spark):
     assert "ReadSchema: struct<package_id:bigint,tech:double,region:bigint,step:double,hour:double,CapFactorVRE:double>" in plan
     plan = plan_text(demand.coverage_gaps(spark, str(data_dir() / "sf0.001")))
     assert "ReadSchema: struct<package_id:bigint,hour:bigint>" in plan
+
+
+@pytest.mark.parametrize("job", [
+    deliveries.check_cells, deliveries.validation_report, deliveries.quarantine_bad_rows, deliveries.describe_table,
+    deliveries.upsert_restated_deliveries, deliveries.restatement_diff, deliveries.index_set_gaps,
+], ids=lambda j: j.__name__)
+def test_data_lines_are_scanned_once(spark, job):
+    plan = plan_text(job(spark, str(data_dir() / "sf0.001")))
+    assert plan.count("GreaterThan(line_no,1)") == 1
