@@ -49,7 +49,8 @@ def pieces_of(model_path: str) -> list[str]:
 
 def stretches(text: str | None) -> list[str]:
     """The words of a text, each with its start mark, in stretches of bounded length."""
-    words = WORDS.findall((text or "").lower())
+    # Signs such as fractions and Roman numerals are part of words, but no words of their own.
+    words = [word for word in WORDS.findall((text or "").lower()) if word.isalpha() or any(map(str.isalpha, word))]
     if len(max(words, key=len, default="")) <= LONGEST:
         return ["▁" + word for word in words]
     return [("▁" if i == 0 else "") + word[i : i + LONGEST] for word in words for i in range(0, len(word), LONGEST)]

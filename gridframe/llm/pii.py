@@ -51,7 +51,8 @@ def luhn(digits: str) -> bool:
 
 
 def mod_97(account: str) -> bool:
-    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    """Check an international account number, which has 15 characters at least."""
+    return len(account) >= 15 and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
 def confirmed(kind: str, found: str) -> bool:
@@ -69,6 +70,16 @@ def confirmed(kind: str, found: str) -> bool:
     return True
 
 
+def confirmed_part(kind: str, found: str) -> str:
+    """The found text if it is confirmed, else nothing.
+
+    Words in capitals after an account number look like more of it, so shorter ends are tried too.
+    """
+    while found and not confirmed(kind, found):
+        found = found.rpartition(" ")[0] if kind == "iban" else ""
+    return found
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     last = 0
     for domain in DOMAIN.finditer(text):
@@ -87,8 +98,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     spans = [("email", start, end, 0.9) for start, end in emails(text)]
     for kind, (pattern, score, context) in COMPILED.items():
         for match in pattern.finditer(text):
-            if confirmed(kind, match.group()):
-                start, end = match.span()
+            if found := confirmed_part(kind, match.group()):
+                start, end = match.start(), match.start() + len(found)
                 near = context.search(text[max(0, start - NEARBY) : start] + " " + text[end : end + NEARBY])
                 total = round(min(1.0, score + 0.3 * bool(near)), 2)
                 if kind in ALWAYS or total >= MIN_SCORE:

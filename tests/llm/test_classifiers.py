@@ -196,6 +196,9 @@ def test_base_spans_follow_their_patterns():
 def test_checksums_and_context_decide():
     kinds = lambda text: [span[0] for span in pii.find_spans(text)]
     assert pii.luhn("4111111111111111") and not pii.luhn("4111111111111112")
+    account = "ES91 2100 0418 4502 0005 1332"
+    for after in ["", " OK", " THEN PAY", " now"]:
+        assert pii.find_spans(f"IBAN {account}{after}")[-1][:3] == ("iban", 5, 5 + len(account))
     assert kinds("IBAN GB82 WEST 1234 5698 7654 32") == ["iban"] and "iban" not in kinds("GB83 WEST 1234 5698 7654 32")
     assert kinds("ssn: 123-45-6789") == ["identity"] and kinds("part 123-45-6789") == []
     assert kinds("token = 0123456789abcdef0123456789abcdef") == ["secret"] and kinds("0123456789abcdef0123456789abcdef") == []
@@ -210,3 +213,7 @@ def test_personal_data_in_odd_texts(odd_docs):
 def test_long_runs_of_words_are_no_licence(make_docs, spark):
     text = "neither the name of x nor the names of " + "the " * 100_000
     assert licenses.match_licenses(make_docs(text), licenses.known_licenses(spark)).first().license_id is None
+
+
+def test_signs_alone_have_no_language(tokenizers):
+    assert language.stretches("½ ² Ⅷ 12 _ x² ¼") == ["▁x²"]
