@@ -208,10 +208,14 @@ def start_delivery_stream(
     out: str,
     checkpoint: str,
     max_files_per_trigger: int = 1,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the ingestion stream over every file now in ``landing`` and stop
     when they are all processed (``availableNow``); restarting with the same
-    ``checkpoint`` resumes after the last committed batch."""
+    ``checkpoint`` resumes after the last committed batch.
+
+    The state is spread over ``partitions`` (the session's shuffle partitions
+    unless given), a number that stays with the checkpoint."""
     lines = (
         spark.readStream.schema(CSV_LINES_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -224,8 +228,9 @@ def start_delivery_stream(
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
-    for name, value in STATE_SETTINGS.items():
+    settings = STATE_SETTINGS | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         return (
