@@ -7,8 +7,9 @@ which its words are likeliest.  Piece probabilities are learned from labelled te
 spreads its count over the pieces of its segmentations in proportion to their probability under
 a uniform model.
 
-Words are runs of letters in lower case; runs over ``LONGEST`` letters are scored in stretches of
-that length, and no piece crosses from one to the next.  Characters outside the vocabulary count as pieces of a small fixed probability.
+Words are runs of letters in lower case, of any length.  Only for learning, runs over ``LONGEST``
+letters are cut into stretches of that length.  Characters outside the vocabulary count as pieces
+of a small fixed probability.
 
 Defined cases: null texts and texts without a letter are ``und`` with score 0.  Equal texts get
 equal results.  Without any labelled text nothing can be learned, and every text is ``und``.
@@ -33,8 +34,11 @@ UNKNOWN = "und"
 WORDS = re.compile(r"[^\W\d_]+")
 LONGEST = 24
 UNSEEN = 1e-7
-REMEMBERED = 1 << 19
+# Numbers that a worker keeps for words it has met, and words scored at once: one per language each.
+REMEMBERED = 1 << 21
+SCORED_AT_ONCE = 80_000
 WORDS_AT_ONCE = 20_000
+LETTERS_AT_ONCE = 100_000
 TEXTS_AT_ONCE = 500
 
 
@@ -47,13 +51,15 @@ def pieces_of(model_path: str) -> list[str]:
     return sorted(p for p in pieces if p.removeprefix("▁").isalpha())
 
 
-def stretches(text: str | None) -> list[str]:
-    """The words of a text, each with its start mark, in stretches of bounded length."""
+def words_of(text: str | None) -> list[str]:
+    """The words of a text, each with its start mark."""
     # Signs such as fractions and Roman numerals are part of words, but no words of their own.
-    words = [word for word in WORDS.findall((text or "").lower()) if word.isalpha() or any(map(str.isalpha, word))]
-    if len(max(words, key=len, default="")) <= LONGEST:
-        return ["▁" + word for word in words]
-    return [("▁" if i == 0 else "") + word[i : i + LONGEST] for word in words for i in range(0, len(word), LONGEST)]
+    return ["▁" + word for word in WORDS.findall((text or "").lower()) if word.isalpha() or any(map(str.isalpha, word))]
+
+
+def stretches(text: str | None) -> list[str]:
+    """The words of a text in stretches of bounded length."""
+    return [word[i : i + LONGEST] for word in words_of(text) for i in range(0, len(word), LONGEST)]
 
 
 def hashes_of(letters: np.ndarray, longest: int) -> Iterator[np.ndarray]:
@@ -141,6 +147,30 @@ class Lattice:
         return counts
 
 
+def long_log_likelihood(word: str, vocabulary: Vocabulary, chances: np.ndarray) -> np.ndarray:
+    """Log probability of one long word under each language.
+
+    Only the sums of the last few positions are kept.  They are scaled up before they vanish.
+    """
+    longest = vocabulary.longest
+    sums, scale = np.zeros((longest, chances.shape[1])), np.zeros(chances.shape[1])
+    sums[0] = 1  # the latest position first
+    for first in range(0, len(word), LETTERS_AT_ONCE):
+        known = min(first, longest - 1)  # letters before these, in which pieces may start
+        letters = letters_of(word[first - known : first + LETTERS_AT_ONCE])
+        ending = np.full((len(letters), longest), vocabulary.size + 1)
+        for length, hashes in enumerate(hashes_of(letters, min(longest, len(letters))), 1):
+            ending[length - 1 :, length - 1] = vocabulary.find(hashes, vocabulary.size + (length > 1))
+        for pieces in ending[known:]:
+            total = (sums * chances[pieces]).sum(axis=0)
+            sums[1:] = sums[:-1]
+            sums[0] = total
+            if total.min() < 1e-100:
+                sums /= total
+                scale += np.log(total)
+    return scale + np.log(sums[0])
+
+
 def model_table(size: int, columns: int) -> np.ndarray:
     """Piece probabilities to be filled in, with those of the two stand-ins."""
     table = np.zeros((size + 2, columns))
@@ -152,7 +182,8 @@ class LanguageModel:
     def __init__(self, vocabulary: Vocabulary, languages: list[str], chances: np.ndarray):
         self.vocabulary, self.languages, self.chances = vocabulary, languages, chances
         self.rows: dict[str, int] = {}
-        self.known = np.zeros((REMEMBERED, len(languages)))
+        self.remembered = REMEMBERED // max(1, len(languages))
+        self.known = np.zeros((self.remembered, len(languages)))
 
     def remember(self, words: set[str]) -> None:
         """Score the words that are new, some at a time, and forget others if there are too many."""
@@ -160,15 +191,21 @@ class LanguageModel:
         if len(self.rows) + len(missing) > len(self.known):
             self.rows.clear()
             missing = list(words)
-            self.known = np.zeros((max(REMEMBERED, len(missing)), len(self.languages)))
-        for first in range(0, len(missing), WORDS_AT_ONCE):
-            some, at = missing[first : first + WORDS_AT_ONCE], len(self.rows)
+            self.known = np.zeros((max(self.remembered, len(missing)), len(self.languages)))
+        short = [word for word in missing if len(word) <= LONGEST]
+        at_once = max(1, SCORED_AT_ONCE // max(1, len(self.languages)))
+        for first in range(0, len(short), at_once):
+            some, at = short[first : first + at_once], len(self.rows)
             self.known[at : at + len(some)] = Lattice(some, self.vocabulary).log_likelihood(self.chances)
             self.rows.update(zip(some, range(at, at + len(some)), strict=True))
+        for word in missing:
+            if len(word) > LONGEST:
+                self.known[len(self.rows)] = long_log_likelihood(word, self.vocabulary, self.chances)
+                self.rows[word] = len(self.rows)
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and score of each text."""
-        split = [stretches(text) if self.languages else [] for text in texts]
+        split = [words_of(text) if self.languages else [] for text in texts]
         self.remember(set().union(*split))
         return [self.judge(words) if words else (UNKNOWN, 0.0) for words in split]
 

@@ -4,7 +4,7 @@ Documents are encoded, closed with an end token, and cut where they exceed the s
 The pieces are dealt to partitions, and each partition packs its own by best-fit decreasing.  A
 lower bound from dual feasible functions tells how many sequences a partition needs at least.
 Partitions that use no more are final.  The others have a gap: they exchange their pieces, in
-pools twice as large, and pack again.
+pools twice as large up to a limit, and pack again, for as long as that saves a sequence.
 
 Only lengths take part in packing, so a partition of many pieces is small.  Defined cases: a null
 text counts as empty and is a piece that holds the end token alone.  Repeated rows are packed
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +29,8 @@ from gridframe.llm.tokens import encoder, tokenizer_file
 
 CAPACITY = 2048
 POOL = 100_000
-ROUNDS = 4
+# Pools grow up to this many times their first size, so that a task can hold one.
+LARGEST_GROWTH = 16
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -99,7 +101,7 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
     return max(totals)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool: int = POOL, rounds: int = ROUNDS) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool: int = POOL) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, from their column ``length``.
 
     Columns of these names are replaced.  Every sequence is filled from 0 without gaps.
@@ -115,20 +117,26 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool: int = POOL, r
         return rows.assign(bin=bins, offset=offsets, gap=gap)
 
     waiting, final = pieces.select(F.col(row).alias("row"), "length").where(F.col("length") < capacity), []
-    for number in range(rounds):
-        pools = max(1, -(-waiting.count() // (pool << number)))
+    before, used_before = None, float("inf")  # how the waiting pieces were packed last
+    for number in count():
+        pools = max(1, -(-waiting.count() // (pool * min(2**number, LARGEST_GROWTH))))
         packed = staged(
             waiting.withColumn("pool", F.pmod(F.xxhash64("row", F.lit(number)), F.lit(pools)))
             .groupBy("pool")
             .applyInPandas(pack, "row long, length long, pool long, bin long, offset long, gap long")
-            .withColumn("sequence_id", F.lit(number << 60) + F.col("pool") * (1 << 32) + F.col("bin")),
+            .withColumn("sequence_id", F.lit(number << 52) + F.col("pool") * (1 << 32) + F.col("bin")),
             "packed",
         )
-        last = pools == 1 or number == rounds - 1
-        final.append(packed if last else packed.where("gap = 0"))
-        waiting = packed.where("gap > 0").select("row", "length")
-        if last or waiting.isEmpty():
+        starts = packed.where("offset = 0").agg(F.count("*").alias("used"), F.count_if(F.col("gap") > 0).alias("open")).first()
+        if starts.used >= used_before:
+            final.append(before)
             break
+        if pools == 1 or not starts.open:
+            final.append(packed)
+            break
+        final.append(packed.where("gap = 0"))
+        before, used_before = packed.where("gap > 0"), starts.open
+        waiting = before.select("row", "length")
     placed = reduce(DataFrame.unionAll, final).select(F.col("row").alias(row), "sequence_id", "offset")
     # Full pieces are sequences of their own.
     return (

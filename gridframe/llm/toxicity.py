@@ -110,10 +110,14 @@ def fit(texts: list[str], toxic: np.ndarray, max_features: int = 8_000, steps: i
     return ToxicityModel(codes, weights * ratios, float(intercept))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_training_docs: int = 16_000) -> ToxicityModel:
-    """Fit on about ``max_training_docs`` random rows of ``docs`` with a label, or on all if fewer."""
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, max_training_docs: int = 16_000, max_training_bytes: int = 256_000_000
+) -> ToxicityModel:
+    """Fit on random rows of ``docs`` with a label: about so many documents and bytes of text, or all if fewer."""
     toxic = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, max_training_docs / max(1, toxic.join(docs.select("doc_id"), "doc_id", "left_semi").count()))
+    sizes = docs.select("doc_id", F.octet_length("text").alias("size")).join(toxic, "doc_id")
+    labelled = sizes.agg(F.count("*").alias("n"), F.coalesce(F.sum("size"), F.lit(0)).alias("size")).first()
+    share = min(1.0, max_training_docs / max(1, labelled.n), max_training_bytes / max(1, labelled.size))
     rows = docs.select("doc_id", "text").join(toxic.sample(share, seed=3), "doc_id").orderBy("doc_id").toPandas()
     return fit(rows["text"].tolist(), rows["toxic"].to_numpy() > 0)
 

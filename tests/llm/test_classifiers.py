@@ -98,6 +98,24 @@ def test_pieces_of_any_length_count(tokenizers):
     assert language.Lattice(["a" * 20], vocabulary).log_likelihood(chances)[0, 0] == pytest.approx(np.log(0.5**20 + 0.25))
 
 
+def test_long_words_sum_all_segmentations(monkeypatch):
+    vocabulary = language.Vocabulary(["a", "ab", "b", "ba", "bab", "▁a", "▁"])
+    chances = language.model_table(vocabulary.size, 2)
+    chances[: vocabulary.size] = np.random.default_rng(1).random((vocabulary.size, 2))
+    chances /= chances.sum(axis=0)
+    rng = random.Random(3)
+    words = ["▁" + "".join(rng.choices("abx", k=length)) for length in (1, 2, 5, 9, 40)]
+    expected = language.Lattice(words, vocabulary).log_likelihood(chances)
+    for at_once in (2, 3, 7, 100):
+        monkeypatch.setattr(language, "LETTERS_AT_ONCE", at_once)
+        for word, row in zip(words, expected):
+            assert language.long_log_likelihood(word, vocabulary, chances) == pytest.approx(row)
+    model = language.LanguageModel(vocabulary, ["x", "y"], chances)
+    model.remember({"ab" * 30_000, *words})
+    assert np.isfinite(model.known[model.rows["ab" * 30_000]]).all()
+    assert model.known[model.rows[words[4]]] == pytest.approx(expected[4])
+
+
 def test_languages_are_told_apart(make_docs, spark, tokenizers):
     samples = {"en": "the house and the river were there", "de": "das haus und der fluss waren dort nicht", "fr": "la maison et la rivière étaient là"}
     rng = random.Random(2)
@@ -217,3 +235,12 @@ def test_long_runs_of_words_are_no_licence(make_docs, spark):
 
 def test_signs_alone_have_no_language(tokenizers):
     assert language.stretches("½ ² Ⅷ 12 _ x² ¼") == ["▁x²"]
+
+
+def test_toxicity_sample_is_bounded_in_bytes(spark, monkeypatch):
+    docs = spark.range(2_000).selectExpr("id as doc_id", "repeat('x', 100) as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: len(texts))
+    assert toxicity.learn_toxicity(docs, labels) == 2_000
+    assert 100 < toxicity.learn_toxicity(docs, labels, max_training_bytes=20_000) < 300
+    assert toxicity.learn_toxicity(docs.where("false"), labels) == 0

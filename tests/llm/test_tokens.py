@@ -108,6 +108,37 @@ def test_pools_with_a_gap_exchange_pieces(spark):
     assert placed["sequence_id"].nunique() <= 1.02 * packing.fewest_bins(placed["length"].to_numpy(), packing.CAPACITY)
 
 
+def fewest_by_trial(lengths: list[int], capacity: int) -> int:
+    """The least number of bins, by trying every place for every length."""
+    best = len(lengths)
+
+    def place(at: int, rooms: tuple[int, ...]):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(lengths):
+            best = len(rooms)
+            return
+        for i in {room: i for i, room in enumerate(rooms) if room >= lengths[at]}.values():
+            place(at + 1, (*rooms[:i], rooms[i] - lengths[at], *rooms[i + 1 :]))
+        place(at + 1, (*rooms, capacity - lengths[at]))
+
+    place(0, ())
+    return best
+
+
+def test_few_bins_on_small_inputs():
+    rng = random.Random(4)
+    more = 0
+    for _ in range(150):
+        lengths = [rng.randint(1, 60) for _ in range(rng.randint(1, 9))]
+        least = fewest_by_trial(sorted(lengths, reverse=True), 100)
+        used = int(packing.best_fit_decreasing(np.array(lengths), 100)[0].max()) + 1
+        assert packing.fewest_bins(np.array(lengths), 100) <= least <= used <= least + 1
+        more += used - least
+    assert more <= 5
+
+
 def test_empty_tables(make_docs, spark, tokenizers):
     none = make_docs("x").where("false")
     assert packing.pack_documents(none, f"{tokenizers}/byte_bpe_50k.json").count() == 0
