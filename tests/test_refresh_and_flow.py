@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from delivered import write_store
 from gridframe.operators import load, network
 from gridframe.operators.deliveries import suggest_names
 from gridframe.plans import deliveries as P
@@ -51,6 +52,19 @@ def test_registered_refresh(spark):
     assert all(r.changed_at == arrived[r.package_id] for r in found)
 
 
+def test_lines_too_short_for_the_typed_filter(spark, scratch):
+    layout = {"baseload": "region integer, hour integer, Load number", "loadscalar": "year integer, scalar number", "reservemargin": "region integer, ReserveMargin number"}
+    root = write_store(
+        spark,
+        scratch,
+        layout,
+        (1, 7, "baseload", 0, 0, ["1,1,5", "1", "1,2,7", "x,3,9"]),
+        (2, 7, "loadscalar", 0, 0, ["2030,2", "2031", ""]),
+        (3, 7, "reservemargin", 0, 0, ["1,0.5", "2"]),
+    )
+    assert [tuple(r)[:6] for r in refresh.refresh_after_restatement(spark, root).collect()] == [(7, 1, 2030, 24.0, 14.0, 21.0)]
+
+
 def test_capacity_equals_the_least_cut(spark):
     rng = random.Random(4)
     links = [(package, a, b, 1.0, 2030, rng.choice([0.0, 1.5, 2.0, 7.25])) for package in range(8) for a in range(1, 7) for b in range(1, 7) if rng.random() < 0.45]
