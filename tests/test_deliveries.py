@@ -4,6 +4,8 @@ import pandas as pd
 import pytest
 
 from conftest import data_dir
+from delivered import write_store
+from gridframe.operators.restatements import TECH_PARAMETER_RESOURCES
 from gridframe.plans import deliveries as P
 from plain_reading import Reading
 
@@ -84,3 +86,10 @@ def test_good_plus_quarantined_equal_data_lines(spark, store):
     for i, r in report.items():
         if r.n_rows is not None:
             assert totals.get(i, 0) == r.n_rows
+
+
+def test_parameter_sheet_passes_over_bad_lines(spark, scratch):
+    layout = {name: f"tech integer, {name} number" for name in TECH_PARAMETER_RESOURCES}
+    root = write_store(spark, scratch, layout, (1, 7, "ramprate", 0, 0, ["1,5", "1, 6 ", "?,7", "2", "3,?", "4,"]), (2, 7, "hourstobuy", 0, 0, ["1,2"]))
+    found = {(r.tech, r.ramprate, r.hourstobuy) for r in P.tech_parameter_sheet(spark, root).collect()}
+    assert found == {(1, 6.0, 2.0), (4, None, None)}
