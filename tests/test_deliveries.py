@@ -93,3 +93,9 @@ def test_parameter_sheet_passes_over_bad_lines(spark, scratch):
     root = write_store(spark, scratch, layout, (1, 7, "ramprate", 0, 0, ["1,5", "1, 6 ", "?,7", "2", "3,?", "4,"]), (2, 7, "hourstobuy", 0, 0, ["1,2"]))
     found = {(r.tech, r.ramprate, r.hourstobuy) for r in P.tech_parameter_sheet(spark, root).collect()}
     assert found == {(1, 6.0, 2.0), (4, None, None)}
+
+
+def test_parameter_sheet_passes_over_numbers_beyond_64_bits(spark, scratch):
+    layout = {name: f"tech integer, {name} number" for name in TECH_PARAMETER_RESOURCES}
+    root = write_store(spark, scratch, layout, (1, 7, "ramprate", 0, 0, ["9223372036854775807,5", "9223372036854775808,6"]))
+    assert [(r.tech, r.ramprate) for r in P.tech_parameter_sheet(spark, root).collect()] == [(9223372036854775807, 5.0)]
