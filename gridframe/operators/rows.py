@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.keys import is_integral
+from gridframe.sources.tables import spread
 
 
 def n_values(value: Column) -> Column:
@@ -62,8 +63,12 @@ def known_load(base_load: DataFrame) -> DataFrame:
 
 def integral_vre(vre_factors: DataFrame) -> DataFrame:
     """Distinct capacity-factor rows with whole tech, step and hour (as bigint)
-    and a known factor."""
-    return (
+    and a known factor.
+
+    This is the largest table, so its rows are spread before repeated ones are found.  All rows of a
+    region's hour go to one task, which can then add them up without another shuffle.
+    """
+    whole = (
         vre_factors.where(
             is_integral(F.col("tech"))
             & is_integral(F.col("step"))
@@ -78,8 +83,8 @@ def integral_vre(vre_factors: DataFrame) -> DataFrame:
             F.col("hour").cast("bigint").alias("hour"),
             "CapFactorVRE",
         )
-        .distinct()
     )
+    return spread(whole, "package_id", "region", "hour", n_rows=vre_factors.count()).distinct()
 
 
 def integral_links(transfer_limits: DataFrame) -> DataFrame:

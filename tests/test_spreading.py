@@ -2,6 +2,8 @@
 
 from delivered import write_store
 
+from gridframe.operators.quality import dedupe_exact_rows
+from gridframe.operators.rows import integral_vre
 from gridframe.plans.deliveries import open_deliveries
 from gridframe.sources import tables
 
@@ -20,3 +22,12 @@ def test_lines_are_spread_by_their_number(spark, scratch, monkeypatch):
     lines = open_deliveries(spark, store(spark, scratch)).accepted.select("line_no")
     found = rows_by_task(lines)
     assert sum(found) == 400 and max(found) < 100
+
+
+def test_capacity_factors_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_ROWS_PER_TASK", 50)
+    rows = [(1, 1.0, 7, 1.0, float(hour), 0.5) for hour in range(400)]
+    factors = spark.createDataFrame(rows * 2, "package_id long, tech double, region long, step double, hour double, CapFactorVRE double")
+    for distinct in (dedupe_exact_rows(factors), integral_vre(factors)):
+        found = rows_by_task(distinct)
+        assert sum(found) == 400 and max(found) < 100
