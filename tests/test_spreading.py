@@ -2,7 +2,9 @@
 
 from delivered import write_store
 
+from gridframe.operators.model_inputs import keyed_values
 from gridframe.operators.quality import dedupe_exact_rows
+from gridframe.operators.restatements import current_deliveries
 from gridframe.operators.rows import integral_vre
 from gridframe.plans.deliveries import open_deliveries
 from gridframe.sources import tables
@@ -31,3 +33,11 @@ def test_capacity_factors_are_spread_by_their_number(spark, monkeypatch):
     for distinct in (dedupe_exact_rows(factors), integral_vre(factors)):
         found = rows_by_task(distinct)
         assert sum(found) == 400 and max(found) < 100
+
+
+def test_keys_are_not_worked_out_again_to_filter_by_them(spark, scratch):
+    d = open_deliveries(spark, store(spark, scratch))
+    values = keyed_values(d.checked(current_deliveries(d.headers)))
+    plan = values._jdf.queryExecution().optimizedPlan().toString()
+    assert "exists(transform" not in plan
+    assert sorted((int(r.key[0]), r.value) for r in values.collect()) == [(hour, hour + 0.5) for hour in range(1, 401)]
