@@ -26,6 +26,8 @@ from gridframe.session import checkpoint_root
 LINK_KEYS = ["package_id", "region", "region1", "season", "year"]
 NETWORK = ["package_id", "season", "year"]
 N_DESTINATIONS = 25
+# Flows from the origins of so many links take a few seconds.
+LINKS_PER_TASK = 500
 
 
 def link_asymmetry(transfer_limits: DataFrame) -> DataFrame:
@@ -246,9 +248,11 @@ def max_transfer_capacity(transfer_limits: DataFrame) -> DataFrame:
     """Greatest total power that can flow from each region to each other one, over all paths at once.
 
     A network has at most one link per pair of regions, so its links fit into one row.  Each of its
-    origins is a row of its own, which spreads the work.
+    origins is a row of its own, which spreads the work.  These rows are small but take long, so their
+    number decides on the number of tasks.
     """
     networks = directed_edges(transfer_limits).groupBy(*NETWORK).agg(F.collect_list(F.struct("src", "dst", "width")).alias("links"))
-    origins = networks.select("*", F.explode(F.array_distinct("links.src")).alias("origin")).repartition(*NETWORK, "origin")
+    origins = networks.select("*", F.explode(F.array_distinct("links.src")).alias("origin"))
+    origins = origins.repartition(1 + transfer_limits.count() // LINKS_PER_TASK, *NETWORK, "origin")
     reached = capacities("origin", "links.src", "links.dst", "links.width")
     return origins.select(*NETWORK, "origin", F.inline(reached))
