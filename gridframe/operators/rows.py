@@ -3,7 +3,8 @@
 Typed tables hold exact repeated rows and, for some keys, a second row with
 another measure.  Every helper here is one hash aggregation, so repeats are
 collapsed by the map-side partial aggregate before anything is shuffled, and a
-key that holds many rows never lands whole in one task.
+key that holds many rows never lands whole in one task.  Only capacity factors are
+spread first: they are so many that a scanning task could not hold its own.
 """
 
 from __future__ import annotations
