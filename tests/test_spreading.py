@@ -35,6 +35,15 @@ def test_capacity_factors_are_spread_by_their_number(spark, monkeypatch):
         assert sum(found) == 400 and max(found) < 100
 
 
+def test_no_task_is_left_to_run_alone(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(tables, "FEW_ROWS", 10)
+    spread = lambda n_rows: tables.spread(spark.range(n_rows), "id").rdd.getNumPartitions()
+    assert [spread(n) for n in (0, 10, 11, 10 * cores, 1000)] == [1, 1, 2, cores, cores]
+    monkeypatch.setattr(tables, "MOST_ROWS_PER_TASK", 100)
+    assert spread(100 * cores + 1) == 2 * cores
+
+
 def test_keys_are_not_worked_out_again_to_filter_by_them(spark, scratch):
     d = open_deliveries(spark, store(spark, scratch))
     values = keyed_values(d.checked(current_deliveries(d.headers)))
